@@ -1,0 +1,37 @@
+"""Each job with reference SQL returns the same rows as DuckDB running that SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from shopframe.operators.sql import available, reference_sql
+from shopframe.plans import catalogue, sales
+from tests.compare import assert_same_rows, duck_rows, spark_rows
+from tests.conftest import duck_for
+
+# Reports whose row order is part of the result.
+ORDERED = {
+    "high_value_lines", "category_performance", "region_margin", "subcategory_performance",
+    "top_products", "top_subcategories", "bottom_subcategories", "monthly_trend", "top_customers",
+    "duplicate_lines", "month_over_month_growth", "cumulative_monthly_sales", "top_products_per_category",
+    "top_customers_per_region", "order_size_distribution", "preview_rows",
+}
+# Columns computed as a ratio: DuckDB divides decimals in floating point.
+RATIO_TOLERANCE = 0.0100001
+
+
+def job(name):
+    return getattr(sales, name, None) or getattr(catalogue, name)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", available())
+def test_matches_reference_sql(spark, name, folder):
+    from tests.conftest import table_dir
+    data = table_dir(folder)
+    con = duck_for(data)
+    names, want = duck_rows(con, reference_sql(name))
+    df = job(name)(spark, data)
+    assert df.columns == names, f"{df.columns} != {names}"
+    got = spark_rows(df)
+    assert_same_rows(got, want, tol=RATIO_TOLERANCE, ordered=name in ORDERED)
