@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopframe.operators import catalogue_cleaning as cleaning
 from shopframe.operators import catalogue_profiling as profiling
 from shopframe.operators import catalogue_reports as summaries
+from shopframe.operators import rating_model
 from shopframe.session import work_path
 from shopframe.sources import csv_files
 from shopframe.sources import listing_exports as exports
@@ -137,6 +138,17 @@ def _unpacked_exports(spark: SparkSession, data_dir: str) -> str:
     return exports.unpack_exports(listing_files(spark, data_dir), folder)
 
 
+def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_model.rating_prediction(product_listings(spark, data_dir))
+
+
+def _exported_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the exports once into a work table; later stages read the table, not the CSV."""
+    table = work_path(spark, "listing_records", fresh=True)
+    exports.scan_exports(spark, _unpacked_exports(spark, data_dir)).write.parquet(table)
+    return spark.read.parquet(table)
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue exports as a typed table, one row per record."""
     return exports.scan_exports(spark, _unpacked_exports(spark, data_dir))
@@ -159,7 +171,7 @@ def clean_product_catalogue(spark: SparkSession, data_dir: str, output: str | No
     header (replacing earlier output) and returned as read back.
     """
     target = output or work_path(spark, "cleaned_catalogue_csv")
-    records = exports.scan_exports(spark, _unpacked_exports(spark, data_dir))
+    records = _exported_records(spark, data_dir)
     order = ["file_name", "record_no"]
     cleaned = cleaning.clean_catalogue(records, order_by=order)
     csv_files.write_csv(cleaned, target)

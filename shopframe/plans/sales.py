@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopframe.operators import approximate
+from shopframe.operators import customer_analytics as analytics
 from shopframe.operators import sales_audits as audits
 from shopframe.operators import sales_reports as reports
 from shopframe.sources.tables import order_lines
@@ -163,3 +165,35 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.sales_profile(order_lines(spark, data_dir))
+
+
+def approx_dimension_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_dimension_cardinality(order_lines(spark, data_dir))
+
+
+def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_sales_quantiles(order_lines(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_top_products(order_lines(spark, data_dir))
+
+
+def stratified_line_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.stratified_sample(order_lines(spark, data_dir), "region", 0.01, seed=42)
+
+
+def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.customer_rfm_segments(order_lines(spark, data_dir))
+
+
+def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.product_pair_affinity(order_lines(spark, data_dir))
+
+
+def customer_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.customer_kmeans_segments(order_lines(spark, data_dir))
+
+
+def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.monthly_sales_forecast(order_lines(spark, data_dir))
