@@ -18,19 +18,16 @@ def present(c) -> Column:
     return F.nanvl(col.cast("double"), F.lit(None).cast("double"))
 
 
-def grouped_exact_median(df: DataFrame, keys: list[str], column: str) -> DataFrame:
-    """Per group of ``keys``: ``median``, the exact median of the non-null, non-NaN values.
+def histogram_median(histogram: DataFrame, keys: list[str], value: str, count: str) -> DataFrame:
+    """Per group of ``keys``: ``median``, the exact median of a (value, count) histogram.
 
-    With an even count it is the mean of the two middle values. Groups with no
-    present value get no row. Work and memory grow with the number of distinct
-    (group, value) pairs, not with the number of rows.
+    ``value`` must be non-null. With an even total count it is the mean of the
+    two middle values. The window runs over distinct values only.
     """
-    values = df.select(*keys, present(column).alias("_v")).where(F.col("_v").isNotNull())
-    histogram = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
-    upto = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cumulative = histogram.select(
-        *keys, "_v", F.sum("_n").over(upto).alias("_through"),
-        F.sum("_n").over(Window.partitionBy(*keys)).alias("_total"))
+        *keys, F.col(value).alias("_v"), F.sum(count).over(upto).alias("_through"),
+        F.sum(count).over(Window.partitionBy(*keys)).alias("_total"))
     lower_rank = F.floor((F.col("_total") + 1) / 2)
     upper_rank = F.floor(F.col("_total") / 2) + 1
     picked = cumulative.groupBy(*keys).agg(
@@ -40,6 +37,18 @@ def grouped_exact_median(df: DataFrame, keys: list[str], column: str) -> DataFra
     return picked.select(*keys, ((F.col("_lo") + F.col("_hi")) / 2).alias("median"))
 
 
+def grouped_exact_median(df: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """Per group of ``keys``: ``median``, the exact median of the non-null, non-NaN values.
+
+    With an even count it is the mean of the two middle values. Groups with no
+    present value get no row. Work and memory grow with the number of distinct
+    (group, value) pairs, not with the number of rows.
+    """
+    values = df.select(*keys, present(column).alias("_v")).where(F.col("_v").isNotNull())
+    histogram = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    return histogram_median(histogram, keys, "_v", "_n")
+
+
 def exact_median_frame(df: DataFrame, column: str) -> DataFrame:
     """One row, column ``median``: the exact median of the non-null, non-NaN values, or null."""
     medians = grouped_exact_median(df, [], column)
