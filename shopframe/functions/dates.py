@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted layout: an ISO date, optionally followed by a space or 'T' and a time.
-ISO_DATE_PREFIX = r"(?s)^(\d{4}-\d{2}-\d{2})(?:[ T].*)?$"
 # Exactly an ISO date with nothing around it.
 PLAIN_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-EDGE_SPACE = r"^\s+|\s+$"
+# White space removed from both ends of the text before it is read.
+EDGE_WHITESPACE = " \t\n\r\f\u000b"
 
 
 def _col(c) -> Column:
@@ -24,9 +23,16 @@ def _col(c) -> Column:
 
 
 def parse_order_date(c) -> Column:
-    """The calendar date reports read from raw order-date text, or null."""
-    trimmed = F.regexp_replace(_col(c), EDGE_SPACE, "")
-    return F.try_to_date(F.regexp_extract(trimmed, ISO_DATE_PREFIX, 1), "yyyy-MM-dd")
+    """The calendar date reports read from raw order-date text, or null.
+
+    The first ten characters of the trimmed text must be ``YYYY-MM-DD`` and
+    either end the text or be followed by a space or ``T``; the strict
+    parser then rejects impossible dates such as ``2016-02-31``.
+    """
+    text = F.btrim(_col(c), F.lit(EDGE_WHITESPACE))
+    head = F.substring(text, 1, 10)
+    ends_well = (F.length(text) == 10) | F.substring(text, 11, 1).isin(" ", "T")
+    return F.when(ends_well & head.rlike(PLAIN_ISO_DATE), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def month_of(date_col: Column) -> Column:
