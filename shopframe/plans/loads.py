@@ -30,7 +30,7 @@ def order_lines_typed_load(spark: SparkSession, data_dir: str, output: str | Non
     """Write the typed lines partitioned by order_month; undated lines go to the null partition."""
     target = output or work_path(spark, "order_lines_typed")
     typed = typed_order_lines(order_lines(spark, data_dir))
-    typed.repartition("order_month").write.mode("overwrite").partitionBy("order_month").parquet(target)
+    typed.hint("rebalance", "order_month").write.mode("overwrite").partitionBy("order_month").parquet(target)
     return spark.read.schema(TYPED_SCHEMA).parquet(target)
 
 
