@@ -131,3 +131,48 @@ def monthly_sales_forecast(lines: DataFrame, horizon: int = 3) -> DataFrame:
     ).orderBy(F.asc_nulls_first("category"), "step")
 
 
+
+
+def customer_cohort_retention(lines: DataFrame) -> DataFrame:
+    """Share of each first-order-month cohort that orders again N months later.
+
+    Uses lines with a non-empty customer id and a readable order date. A
+    customer's cohort is the month of their first order; for every later
+    month with at least one order, ``months_since_first`` counts calendar
+    months from the cohort month. ``retention_rate`` is active customers over
+    the cohort size, rounded to 4 places. Lines are first reduced to distinct
+    (customer, month) pairs, so a customer with millions of lines costs one
+    row per active month.
+    """
+    day = parse_order_date("order_date")
+    active = lines.where(_non_empty("customer_id") & day.isNotNull()).select(
+        "customer_id", F.trunc(day, "month").alias("month")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    joined = active.join(first, "customer_id")
+    since = F.months_between("month", "cohort").cast("int")
+    counts = joined.groupBy("cohort", since.alias("months_since_first")).agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    result = counts.join(sizes, "cohort")
+    return result.select(
+        month_of(F.col("cohort")).alias("cohort_month"), "months_since_first", "active_customers", "cohort_size",
+        F.round(F.col("active_customers") / F.col("cohort_size"), 4).alias("retention_rate"),
+    ).orderBy("cohort_month", "months_since_first")
+
+
+def repeat_customer_rate(lines: DataFrame) -> DataFrame:
+    """Per segment and order year: customers, customers with two or more distinct orders, and their share.
+
+    Uses lines with a non-empty customer id and a readable order date;
+    segments compare exactly and a null segment is one group. A customer
+    counted under two segments (the id appears with both) counts in each.
+    """
+    day = parse_order_date("order_date")
+    per_customer = lines.where(_non_empty("customer_id") & day.isNotNull()).groupBy(
+        "segment", F.year(day).alias("order_year"), "customer_id").agg(
+        F.count_distinct("order_id").alias("orders"))
+    grouped = per_customer.groupBy("segment", "order_year").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("orders") >= 2).alias("repeat_customers"))
+    return grouped.withColumn(
+        "repeat_rate", F.round(F.col("repeat_customers") / F.col("customers"), 4)).orderBy(
+        F.asc_nulls_first("segment"), "order_year")

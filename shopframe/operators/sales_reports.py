@@ -338,3 +338,23 @@ def discount_band_profitability(lines: DataFrame) -> DataFrame:
         percent_of(F.sum("profit"), F.sum("sales")).alias("profit_margin_percentage"),
         F.count_if(F.col("profit") < 0).alias("loss_line_count"),
     ).orderBy(F.asc_nulls_first("discount"))
+
+
+def returns_by_category(lines: DataFrame) -> DataFrame:
+    """Per category: return lines (negative sales or negative quantity), units and money returned.
+
+    returned_units is the sum of -quantity over lines with negative
+    quantity; returned_sales the exact sum of -sales over lines with
+    negative sales, rounded to 2 places; return_share the return lines over
+    all lines of the category, rounded to 4 places.
+    """
+    is_return = F.coalesce(F.col("sales") < 0, F.lit(False)) | F.coalesce(F.col("quantity") < 0, F.lit(False))
+    grouped = lines.groupBy("category").agg(
+        F.count(F.lit(1)).alias("order_line_count"),
+        F.count_if(is_return).alias("return_lines"),
+        F.coalesce(F.sum(F.when(F.col("quantity") < 0, -F.col("quantity"))), F.lit(0)).cast("bigint").alias(
+            "returned_units"),
+        money(F.when(F.col("sales") < 0, -F.col("sales"))).alias("returned_sales"),
+    )
+    return grouped.withColumn("return_share", F.round(F.col("return_lines") / F.col("order_line_count"), 4)).orderBy(
+        F.desc("return_lines"), F.asc_nulls_first("category"))

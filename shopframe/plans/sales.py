@@ -197,3 +197,15 @@ def customer_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.monthly_sales_forecast(order_lines(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.customer_cohort_retention(order_lines(spark, data_dir))
+
+
+def repeat_customer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.repeat_customer_rate(order_lines(spark, data_dir))
+
+
+def returns_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.returns_by_category(order_lines(spark, data_dir))
