@@ -66,3 +66,47 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV written by :func:`write_csv` with a known schema."""
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+
+
+# Field texts read as missing by default.
+DEFAULT_MISSING_TOKENS = ["", "NA", "N/A", "null", "NaN", "n/a", "None"]
+_INTEGER_TEXT = r"^[+-]?\d+(?:\.0*)?$"
+_NUMBER_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
+
+
+def read_csv_inferred(spark: SparkSession, path: str, missing_tokens=tuple(DEFAULT_MISSING_TOKENS),
+                      multi_line: bool = True) -> DataFrame:
+    """Read CSV files with a header into typed columns, keeping source order.
+
+    Every field is read as text (quotes doubled, quoted line breaks allowed
+    when ``multi_line``), the missing-value tokens become null, and each
+    column gets the narrowest of bigint, double or string that holds all its
+    present values; the choice is made in one aggregate pass over the data.
+    ``src_order`` (file path, then position in the file) restores file order
+    for first-row rules; drop it before export.
+    """
+    raw = (spark.read.option("header", True).option("multiLine", multi_line)
+           .option("quote", '"').option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
+    columns = raw.columns
+    nulled = raw.select(*[F.when(~F.col(f"`{c}`").isin(*missing_tokens), F.col(f"`{c}`")).alias(c)
+                          for c in columns],
+                        F.struct(F.col("_metadata.file_path").alias("file"),
+                                 F.monotonically_increasing_id().alias("position")).alias("src_order"))
+    checks = []
+    for i, c in enumerate(columns):
+        value = F.col(f"`{c}`")
+        checks.append(F.count_if(value.isNotNull() & ~value.rlike(_INTEGER_TEXT)).alias(f"_i{i}"))
+        checks.append(F.count_if(value.isNotNull() & ~value.rlike(_NUMBER_TEXT)).alias(f"_d{i}"))
+    verdict = nulled.agg(*checks).first()
+    typed = []
+    for i, c in enumerate(columns):
+        value = F.col(f"`{c}`")
+        if verdict[f"_i{i}"] == 0:
+            typed.append(F.regexp_extract(value, r"^([+-]?\d+)", 1).try_cast("bigint").alias(c))
+        elif verdict[f"_d{i}"] == 0:
+            typed.append(value.try_cast("double").alias(c))
+        else:
+            typed.append(value.alias(c))
+    return nulled.select(*typed, "src_order")

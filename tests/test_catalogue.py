@@ -175,3 +175,20 @@ def test_profiles_agree(spark):
     assert all(r.non_null_count + r.missing_count == n for r in profile.values())
     assert [r.column_name for r in sorted(profile.values(), key=lambda r: r.position)] == listings.columns
     assert profile["rating"].missing_count == listings.where(F.col("rating").isNull() | F.isnan("rating")).count()
+
+
+def test_read_csv_inferred_types_and_order(spark, work_dir):
+    # Made-up CSV files with NA tokens, a quoted comma, a quoted line break and integers written as 1.0.
+    folder = os.path.join(work_dir.replace("file:", ""), "inferred")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "a.csv"), "w", newline="") as f:
+        f.write('id,name,score,price\r\n1,"x, y",4.5,10.0\r\n2,"multi\nline",NA,20\r\n3,plain,N/A,\r\n')
+    with open(os.path.join(folder, "b.csv"), "w", newline="") as f:
+        f.write("id,name,score,price\n4,z,3,5\n")
+    df = csv_files.read_csv_inferred(spark, folder)
+    types = dict(df.dtypes)
+    assert (types["id"], types["name"], types["score"], types["price"]) == ("bigint", "string", "double", "bigint")
+    rows = df.orderBy("src_order.file", "src_order.position").collect()
+    assert [r.id for r in rows] == [1, 2, 3, 4]
+    assert rows[0].name == "x, y" and rows[1].name == "multi\nline" and rows[1].score is None
+    assert rows[2].price is None and rows[0].price == 10

@@ -213,3 +213,12 @@ def test_rating_model_beats_or_matches_median_on_held_out(spark):
     errors = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("rating"))).alias("model"),
                         F.avg(F.abs(F.lit(median) - F.col("rating"))).alias("median")).first()
     assert errors.model <= errors.median * 1.02
+
+
+def test_money_sums_do_not_depend_on_partitioning(spark):
+    lines = order_lines(spark, table_dir("sf0.01"))
+    one = sales_reports.region_margin(lines.repartition(1)).collect()
+    many = sales_reports.region_margin(lines.repartition(17, "row_id")).collect()
+    assert one == many
+    assert sales_reports.category_performance(lines.repartition(1)).collect() == \
+        sales_reports.category_performance(lines.repartition(23)).collect()
