@@ -7,8 +7,9 @@ spellings and order dates the reports cannot read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from shopframe.functions.dates import is_plain_iso_date, month_of, parse_order_date, utc_date
 from shopframe.functions.measures import count_when, share
@@ -159,29 +160,39 @@ def with_reject_reason(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reject_reason", reason)
 
 
+def _value_text(field) -> Column:
+    """A column's value as text that is equal exactly when the values are equal."""
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (DoubleType, FloatType)):
+        c = c + F.lit(0.0)
+    return c.cast("string")
+
+
 def sales_profile(lines: DataFrame) -> DataFrame:
     """Per column: type, null count, empty-string count, exact distinct count and row count.
 
-    All counts come from one aggregate over the table; the wide result row is
-    turned into one row per column with ``inline``.
+    Each row is unpivoted into one (column position, value text) pair per
+    column, and a single grouped aggregation over the pairs counts rows,
+    nulls, empty strings and distinct values for every column in one pass.
+    Only string columns can hold an empty text, so empty_count is 0 for the
+    others. The pairs are combined map-side per (column, value) before the
+    shuffle, so a value repeated in a third of the rows stays cheap.
     """
     fields = lines.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f.name)
-        aggs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
-        if f.dataType.typeName() == "string":
-            aggs.append(F.count_if(c == "").alias(f"_e{i}"))
-        else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"_e{i}"))
-        aggs.append(F.count_distinct(c).alias(f"_d{i}"))
-    wide = lines.agg(*aggs)
-    rows = F.array(*[
-        F.struct(
-            F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"_n{i}").alias("null_count"), F.col(f"_e{i}").alias("empty_count"),
-            F.col(f"_d{i}").alias("distinct_count"), F.col("_rows").alias("row_count"),
-        ) for i, f in enumerate(fields)
-    ])
-    return wide.select(F.inline(rows))
+    pairs = lines.select(F.explode(F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), _value_text(f).alias("value")) for i, f in enumerate(fields)
+    ])).alias("pair")).select("pair.position", "pair.value")
+    counts = pairs.groupBy("position").agg(
+        F.count_if(F.col("value").isNull()).alias("null_count"),
+        F.count_if(F.col("value") == "").alias("empty_count"),
+        F.count_distinct("value").alias("distinct_count"),
+        F.count(F.lit(1)).alias("row_count"),
+    )
+    names = lines.sparkSession.createDataFrame(
+        [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
+        "position int, column_name string, data_type string")
+    return names.join(counts, "position", "left").select(
+        "position", "column_name", "data_type",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("null_count", "empty_count", "distinct_count", "row_count")],
+    ).orderBy("position")

@@ -15,7 +15,7 @@ ORDERED = {
     "top_products", "top_subcategories", "bottom_subcategories", "monthly_trend", "top_customers",
     "duplicate_lines", "month_over_month_growth", "cumulative_monthly_sales", "top_products_per_category",
     "top_customers_per_region", "order_size_distribution", "preview_rows", "customer_cohort_retention",
-    "repeat_customer_rate", "returns_by_category",
+    "repeat_customer_rate", "returns_by_category", "sales_profile",
 }
 # Columns computed as a ratio: DuckDB divides decimals in floating point.
 RATIO_TOLERANCE = 0.0100001

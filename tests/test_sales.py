@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopframe.functions.dates import parse_order_date
 from shopframe.functions.ranking import row_number_within
-from shopframe.operators import approximate, customer_analytics, sales_audits, sales_reports
+from shopframe.operators import customer_analytics, sales_audits, sales_reports
 from shopframe.plans import loads, sales
 from shopframe.sources.tables import ORDER_LINES_SCHEMA, order_lines
 from tests.conftest import table_dir
