@@ -246,15 +246,17 @@ def _monthly_sales(lines: DataFrame) -> DataFrame:
 def month_over_month_growth(lines: DataFrame) -> DataFrame:
     """Monthly sales with the previous calendar month's sales and the growth in percent.
 
-    The previous month is found by joining the monthly table to itself shifted
-    by one month, so a gap in the months gives a null previous value. The
-    monthly table has one row per month, so the join is small.
+    The previous row in month order counts only when it is the calendar month
+    just before; after a gap the previous value is null. The window runs over
+    the monthly table, one row per month, after a single scan of the lines.
     """
     months = _monthly_sales(lines)
-    previous = months.select(
-        F.add_months("month_start", 1).alias("month_start"), F.col("sales_sum").alias("prev_sum"))
-    joined = months.join(previous, "month_start", "left")
-    return joined.select(
+    in_order = Window.orderBy("month_start")
+    prior_start = F.lag("month_start").over(in_order)
+    prior_sum = F.lag("sales_sum").over(in_order)
+    previous = F.when(prior_start == F.add_months(F.col("month_start"), -1), prior_sum)
+    with_previous = months.withColumn("prev_sum", previous)
+    return with_previous.select(
         month_of(F.col("month_start")).alias("order_month"),
         rounded(F.col("sales_sum")).alias("total_sales"),
         rounded(F.col("prev_sum")).alias("previous_sales"),

@@ -222,3 +222,16 @@ def test_money_sums_do_not_depend_on_partitioning(spark):
     assert one == many
     assert sales_reports.category_performance(lines.repartition(1)).collect() == \
         sales_reports.category_performance(lines.repartition(23)).collect()
+
+
+def test_growth_needs_the_calendar_month_before(spark):
+    lines = edge_lines(spark).where(F.col("row_id").isin(1, 2, 3))
+    extra = spark.createDataFrame(
+        [(7, "O5", "2017-03-02", "C1", "N", "S", "West", "P1", "PN", "Technology", "SC", D("10.00"), 1, D("0.00"),
+          D("1.00"), None),
+         (8, "O6", "2017-04-01", "C1", "N", "S", "West", "P1", "PN", "Technology", "SC", D("15.00"), 1, D("0.00"),
+          D("1.00"), None)], ORDER_LINES_SCHEMA)
+    rows = {r.order_month: r for r in sales_reports.month_over_month_growth(lines.unionByName(extra)).collect()}
+    assert rows["2017-01"].previous_sales is None
+    assert rows["2017-03"].previous_sales is None and rows["2017-03"].growth_percentage is None
+    assert rows["2017-04"].previous_sales == 10.0 and rows["2017-04"].growth_percentage == 50.0
