@@ -8,7 +8,7 @@ from shopframe.operators import catalogue_cleaning as cleaning
 from shopframe.operators import catalogue_profiling as profiling
 from shopframe.operators import catalogue_reports as summaries
 from shopframe.operators import rating_model
-from shopframe.session import work_path
+from shopframe.session import remove_own_folder, work_path
 from shopframe.sources import csv_files
 from shopframe.sources import listing_exports as exports
 from shopframe.sources.tables import PRODUCT_LISTINGS_SCHEMA, listing_files, product_listings
@@ -142,11 +142,15 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_model.rating_prediction(product_listings(spark, data_dir))
 
 
-def _exported_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the exports once into a work table; later stages read the table, not the CSV."""
+def _exported_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Parse the exports once into a work table; later stages read the table, not the CSV.
+
+    Returns the table and the work folders made for it.
+    """
     table = work_path(spark, "listing_records", fresh=True)
-    exports.scan_exports(spark, _unpacked_exports(spark, data_dir)).write.parquet(table)
-    return spark.read.parquet(table)
+    unpacked = _unpacked_exports(spark, data_dir)
+    exports.scan_exports(spark, unpacked).write.parquet(table)
+    return spark.read.parquet(table), [unpacked, table]
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,12 +175,14 @@ def clean_product_catalogue(spark: SparkSession, data_dir: str, output: str | No
     header (replacing earlier output) and returned as read back.
     """
     target = output or work_path(spark, "cleaned_catalogue_csv")
-    records = _exported_records(spark, data_dir)
+    records, scratch = _exported_records(spark, data_dir)
     order = ["file_name", "record_no"]
     cleaned = cleaning.clean_catalogue(records, order_by=order)
     csv_files.write_csv(cleaned, target)
     funnel = cleaning.cleaning_funnel(records.drop(*order), loaded_cols=len(exports.EXPORT_COLUMNS))
     funnel.write.mode("overwrite").parquet(f"{target}_funnel")
+    for folder in scratch:
+        remove_own_folder(spark, folder)
     return csv_files.read_csv(spark, target, CLEANED_SCHEMA)
 
 

@@ -51,3 +51,11 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if fresh:
         names[-1] = f"{names[-1]}-{uuid.uuid4().hex[:12]}"
     return "/".join([checkpoint_root(spark), "shopframe", *names])
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run (never a path it was given)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)

@@ -11,7 +11,8 @@ follows record order and gives the record position. When the exports are
 held as a table of (file_name, content) rows, :func:`unpack_exports` writes
 them out as files first; each row becomes one file in its own folder
 ``file_name=<name>``, which the reader turns back into the ``file_name``
-column.
+column. Export files stored as plain files below a folder are named by
+their path.
 """
 
 from __future__ import annotations
@@ -40,22 +41,28 @@ def unpack_exports(files: DataFrame, folder: str) -> str:
     return folder
 
 
-def read_raw_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_raw_records(spark: SparkSession, folder: str, unpacked: bool = True) -> DataFrame:
     """Parse every export below ``folder`` into raw text records.
 
-    Columns: file_name, record_no (1-based position after the header), the
-    eight header fields as text exactly as parsed (null for an unquoted empty
-    field) and ``bad_field_count``, true when the record does not have exactly
-    eight fields. A bad record never fails the read.
+    ``unpacked`` folders come from :func:`unpack_exports` (one
+    ``file_name=<name>`` folder per export); otherwise every file below
+    ``folder`` is an export and its path is its name. Columns: file_name,
+    record_no (1-based position after the header), the eight header fields as
+    text exactly as parsed (null for an unquoted empty field) and
+    ``bad_field_count``, true when the record does not have exactly eight
+    fields. A bad record never fails the read.
     """
-    schema = ", ".join(f"`{c}` string" for c in EXPORT_COLUMNS) + f", {_CORRUPT} string, file_name string"
-    raw = (spark.read.schema(schema)
-           .option("header", True).option("multiLine", True)
-           .option("quote", '"').option("escape", '"')
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _CORRUPT)
-           .csv(folder))
-    positioned = raw.withColumn("_pos", F.monotonically_increasing_id())
+    schema = ", ".join(f"`{c}` string" for c in EXPORT_COLUMNS) + f", {_CORRUPT} string"
+    reader = (spark.read.option("header", True).option("multiLine", True)
+              .option("quote", '"').option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _CORRUPT))
+    if unpacked:
+        named = reader.schema(schema + ", file_name string").csv(folder)
+    else:
+        named = reader.schema(schema).option("recursiveFileLookup", True).csv(folder).withColumn(
+            "file_name", F.col("_metadata.file_path"))
+    positioned = named.withColumn("_pos", F.monotonically_increasing_id())
     in_file = Window.partitionBy("file_name").orderBy("_pos")
     return positioned.select(
         "file_name", F.row_number().over(in_file).cast("bigint").alias("record_no"), *EXPORT_COLUMNS,
@@ -92,9 +99,9 @@ def type_records(raw: DataFrame) -> DataFrame:
     return typed
 
 
-def scan_exports(spark: SparkSession, folder: str) -> DataFrame:
+def scan_exports(spark: SparkSession, folder: str, unpacked: bool = True) -> DataFrame:
     """Read a folder of exports into the typed table, one row per record."""
-    return type_records(read_raw_records(spark, folder))
+    return type_records(read_raw_records(spark, folder, unpacked))
 
 
 def parse_errors(raw: DataFrame) -> DataFrame:

@@ -192,3 +192,15 @@ def test_read_csv_inferred_types_and_order(spark, work_dir):
     assert [r.id for r in rows] == [1, 2, 3, 4]
     assert rows[0].name == "x, y" and rows[1].name == "multi\nline" and rows[1].score is None
     assert rows[2].price is None and rows[0].price == 10
+
+
+def test_exports_read_from_plain_files(spark, work_dir):
+    # Made-up export files stored as plain files, not unpacked from a table.
+    folder = os.path.join(work_dir.replace("file:", ""), "plain-exports", "000")
+    os.makedirs(folder, exist_ok=True)
+    header = ",".join(exports.EXPORT_COLUMNS)
+    with open(os.path.join(folder, "listing-1.csv"), "w", newline="") as f:
+        f.write(f"{header}\r\n7,A,4.2,3,1200,1100,c,s\r\n8,B,NA,,1300,1200,c,s\r\n")
+    records = exports.scan_exports(spark, os.path.dirname(folder), unpacked=False).collect()
+    assert [(r.record_no, r.product_id, r.rating) for r in records] == [(1, 7, 4.2), (2, 8, None)]
+    assert records[0].file_name.endswith("000/listing-1.csv")
