@@ -6,6 +6,8 @@ crossing the shuffle, whatever the table size.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,6 +80,9 @@ def stratified_sample(lines: DataFrame, stratum: str = "region", fraction: float
                       seed: int = 42) -> DataFrame:
     """Exactly ``ceil(fraction * n)`` rows from each stratum of ``n`` rows, without replacement.
 
+    The sample size is computed in exact decimal arithmetic (in floating point
+    0.01 * 700 is slightly above 7).
+
     Every row gets a pseudo-random key from a hash of the seed and its values;
     a stratum's sample is its rows with the smallest keys. Rows whose key falls
     below a per-stratum bound (a few standard deviations above the expected
@@ -88,8 +93,9 @@ def stratified_sample(lines: DataFrame, stratum: str = "region", fraction: float
     columns = lines.columns
     keyed = lines.withColumn("_u", (F.abs(F.xxhash64(F.lit(seed), *columns)) % F.lit(10**12)) / F.lit(1e12))
     keyed = keyed.withColumn("_key", F.xxhash64(F.lit(seed + 1), *columns))
+    exact_fraction = F.lit(Decimal(str(fraction)))
     sizes = keyed.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_k", F.ceil(F.col("_n") * F.lit(fraction)).cast("bigint"))
+        "_k", F.ceil(F.col("_n").cast("decimal(20,0)") * exact_fraction).cast("bigint"))
     margin = F.col("_k") + F.lit(6.0) * F.sqrt(F.col("_k")) + F.lit(10.0)
     sizes = sizes.withColumn("_q", F.least(F.lit(1.0), margin / F.col("_n")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.functions.dates import month_of, parse_order_date
-from shopframe.functions.measures import money
+from shopframe.functions.measures import money, share
 from shopframe.functions.ranking import row_number_within
 
 
@@ -156,7 +156,7 @@ def customer_cohort_retention(lines: DataFrame) -> DataFrame:
     result = counts.join(sizes, "cohort")
     return result.select(
         month_of(F.col("cohort")).alias("cohort_month"), "months_since_first", "active_customers", "cohort_size",
-        F.round(F.col("active_customers") / F.col("cohort_size"), 4).alias("retention_rate"),
+        share(F.col("active_customers"), F.col("cohort_size")).alias("retention_rate"),
     ).orderBy("cohort_month", "months_since_first")
 
 
@@ -174,5 +174,5 @@ def repeat_customer_rate(lines: DataFrame) -> DataFrame:
     grouped = per_customer.groupBy("segment", "order_year").agg(
         F.count(F.lit(1)).alias("customers"), F.count_if(F.col("orders") >= 2).alias("repeat_customers"))
     return grouped.withColumn(
-        "repeat_rate", F.round(F.col("repeat_customers") / F.col("customers"), 4)).orderBy(
+        "repeat_rate", share(F.col("repeat_customers"), F.col("customers"))).orderBy(
         F.asc_nulls_first("segment"), "order_year")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopframe.functions.dates import month_of, parse_order_date
-from shopframe.functions.measures import exact_mean, money, percent_of, rounded
+from shopframe.functions.measures import exact_mean, money, percent_of, rounded, share
 
 SAMPLE_COLUMNS = ["row_id", "order_id", "order_date", "customer_name", "category", "sales", "profit"]
 
@@ -358,5 +358,5 @@ def returns_by_category(lines: DataFrame) -> DataFrame:
             "returned_units"),
         money(F.when(F.col("sales") < 0, -F.col("sales"))).alias("returned_sales"),
     )
-    return grouped.withColumn("return_share", F.round(F.col("return_lines") / F.col("order_line_count"), 4)).orderBy(
+    return grouped.withColumn("return_share", share(F.col("return_lines"), F.col("order_line_count"))).orderBy(
         F.desc("return_lines"), F.asc_nulls_first("category"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -94,7 +93,7 @@ def test_stratified_sample_sizes_and_repeatability(spark):
     sample = sales.stratified_line_sample(spark, table_dir("odd"))
     sizes = Counter(r.region for r in lines.select("region").collect())
     got = Counter(r.region for r in sample.select("region").collect())
-    assert got == {k: math.ceil(0.01 * n) for k, n in sizes.items()}
+    assert got == {k: -(-n // 100) for k, n in sizes.items()}
     assert sample.exceptAll(lines).count() == 0
     again = sales.stratified_line_sample(spark, table_dir("odd"))
     assert sample.exceptAll(again).count() == 0 and again.exceptAll(sample).count() == 0
