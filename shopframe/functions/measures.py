@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
-
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
