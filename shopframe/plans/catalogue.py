@@ -159,11 +159,13 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export records with the wrong field count or a present numeric field that is not a number."""
     raw = exports.read_raw_records(spark, _unpacked_exports(spark, data_dir))
     return exports.parse_errors(raw)
 
 
 def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: records, missing-value fields, CRLF line ends, byte-order mark and bytes."""
     raw = exports.read_raw_records(spark, _unpacked_exports(spark, data_dir))
     return exports.export_file_summary(listing_files(spark, data_dir), raw)
 
