@@ -13,10 +13,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
+    # Re-plan at run time: coalesce small shuffle partitions, split skewed ones.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Dates of timestamps are UTC dates.
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state (per-key sums, seen keys) lives in RocksDB, not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
