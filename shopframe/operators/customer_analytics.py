@@ -21,9 +21,9 @@ def customer_rfm_features(lines: DataFrame) -> DataFrame:
     """
     dated = lines.select("customer_id", "order_id", "sales", parse_order_date("order_date").alias("day")).where(
         _non_empty("customer_id") & F.col("day").isNotNull())
-    reference = dated.select(F.max("day")).scalar()
+    latest_day = dated.select(F.max("day")).scalar()
     return dated.groupBy("customer_id").agg(
-        F.datediff(reference, F.max("day")).cast("int").alias("recency_days"),
+        F.datediff(latest_day, F.max("day")).cast("int").alias("recency_days"),
         F.count_distinct("order_id").alias("frequency"),
         money("sales").alias("monetary"),
     )

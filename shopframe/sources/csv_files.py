@@ -99,13 +99,13 @@ def read_csv_inferred(spark: SparkSession, path: str, missing_tokens=tuple(DEFAU
         value = F.col(f"`{c}`")
         checks.append(F.count_if(value.isNotNull() & ~value.rlike(_INTEGER_TEXT)).alias(f"_i{i}"))
         checks.append(F.count_if(value.isNotNull() & ~value.rlike(_NUMBER_TEXT)).alias(f"_d{i}"))
-    verdict = nulled.agg(*checks).first()
+    type_checks = nulled.agg(*checks).first()
     typed = []
     for i, c in enumerate(columns):
         value = F.col(f"`{c}`")
-        if verdict[f"_i{i}"] == 0:
+        if type_checks[f"_i{i}"] == 0:
             typed.append(F.regexp_extract(value, r"^([+-]?\d+)", 1).try_cast("bigint").alias(c))
-        elif verdict[f"_d{i}"] == 0:
+        elif type_checks[f"_d{i}"] == 0:
             typed.append(value.try_cast("double").alias(c))
         else:
             typed.append(value.alias(c))

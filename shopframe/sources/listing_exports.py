@@ -118,7 +118,7 @@ def parse_errors(raw: DataFrame) -> DataFrame:
 def export_file_summary(files: DataFrame, raw: DataFrame) -> DataFrame:
     """Per export file: records, missing-value fields, CRLF line ends, byte-order mark, bytes.
 
-    Line ends are judged on the header line, which holds no quoted field.
+    Line ends are read from the header line, which holds no quoted field.
     """
     missing = sum((F.when(is_missing(F.col(c)), 1).otherwise(0) for c in EXPORT_COLUMNS), F.lit(0))
     per_file = raw.groupBy("file_name").agg(

@@ -1,10 +1,10 @@
-"""Each job with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Each job with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
 import pytest
 
-from shopframe.operators.sql import available, reference_sql
+from shopframe.operators.sql import available, expected_sql
 from shopframe.plans import catalogue, sales
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_for
@@ -27,11 +27,11 @@ def job(name):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", available())
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     from tests.conftest import table_dir
     data = table_dir(folder)
     con = duck_for(data)
-    names, want = duck_rows(con, reference_sql(name))
+    names, want = duck_rows(con, expected_sql(name))
     df = job(name)(spark, data)
     assert df.columns == names, f"{df.columns} != {names}"
     got = spark_rows(df)
