@@ -54,6 +54,7 @@ def test_edge_funnel_and_stage_order(edge):
 
 
 def test_median_even_count_and_all_missing(spark):
+    # Made-up ratings: an even count with a null and a NaN, then a column with none present.
     df = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 4.0), (4, 9.0), (5, None), (6, float("nan"))],
                                "line_no bigint, rating double")
     filled = {r.line_no: r.rating for r in cleaning.fill_median(df).collect()}

@@ -58,6 +58,7 @@ def test_edge_reports(spark):
 
 
 def test_empty_table(spark):
+    # An empty table with the order-line schema.
     empty = spark.createDataFrame([], ORDER_LINES_SCHEMA)
     assert tuple(sales_reports.region_summary(empty).first()) == (0, None)
     assert tuple(sales_audits.completeness_audit(empty).first()) == (None,) * 7
@@ -66,6 +67,7 @@ def test_empty_table(spark):
 
 
 def test_order_date_reading(spark):
+    # Made-up order-date texts in the layouts the reports must accept or reject.
     df = spark.createDataFrame([(" 2016-05-01",), ("2016-05-01 10:00:00",), ("2016-05-01T10:00",),
                                 ("01/05/2016",), ("2016-02-31",), ("2016-13-01",), ("",), (None,)], "d string")
     got = [r[0] for r in df.select(parse_order_date("d")).collect()]
@@ -75,7 +77,7 @@ def test_order_date_reading(spark):
 
 def test_row_number_within_matches_window(spark):
     rng = random.Random(7)
-    # a skewed key: group "hot" holds half the rows
+    # Made-up rows with a skewed key: group "hot" holds half of them.
     rows = [("hot" if rng.random() < 0.5 else rng.choice(["a", "b", None]), rng.random(), i) for i in range(3000)]
     df = spark.createDataFrame(rows, "g string, v double, id long")
     got = row_number_within(df, [F.asc("v"), F.asc("id")], ["g"], name="rn")
@@ -225,6 +227,7 @@ def test_money_sums_do_not_depend_on_partitioning(spark):
 
 def test_growth_needs_the_calendar_month_before(spark):
     lines = edge_lines(spark).where(F.col("row_id").isin(1, 2, 3))
+    # Made-up lines for March and April 2017, leaving February empty.
     extra = spark.createDataFrame(
         [(7, "O5", "2017-03-02", "C1", "N", "S", "West", "P1", "PN", "Technology", "SC", D("10.00"), 1, D("0.00"),
           D("1.00"), None),
