@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shopframe.functions.text import strip_edges
+
 # Exactly an ISO date with nothing around it.
 PLAIN_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-# White space removed from both ends of the text before it is read.
-EDGE_WHITESPACE = " \t\n\r\f\u000b"
 
 
 def _col(c) -> Column:
@@ -29,7 +29,7 @@ def parse_order_date(c) -> Column:
     either end the text or be followed by a space or ``T``; the strict
     parser then rejects impossible dates such as ``2016-02-31``.
     """
-    text = F.btrim(_col(c), F.lit(EDGE_WHITESPACE))
+    text = strip_edges(c)
     head = F.substring(text, 1, 10)
     ends_well = (F.length(text) == 10) | F.substring(text, 11, 1).isin(" ", "T")
     return F.when(ends_well & head.rlike(PLAIN_ISO_DATE), F.try_to_date(head, "yyyy-MM-dd"))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from shopframe.functions.measures import exact_mean, share
 from shopframe.functions.stats import grouped_exact_median, present
-
-EDGE_SPACE = r"^\s+|\s+$"
+from shopframe.functions.text import strip_edges
 
 
 def _exact_rating(c: str = "rating"):
@@ -29,7 +28,7 @@ def premium_category_summary(cleaned: DataFrame) -> DataFrame:
 
 def catalogue_category_profile(listings: DataFrame) -> DataFrame:
     """Per normalised category (edge spaces removed, lower case): counts, median rating, price range."""
-    normal = listings.withColumn("category", F.lower(F.regexp_replace("category", EDGE_SPACE, "")))
+    normal = listings.withColumn("category", F.lower(strip_edges("category")))
     stats = normal.groupBy("category").agg(
         F.count(F.lit(1)).alias("listing_count"),
         F.count_distinct("product_id").alias("product_count"),
@@ -73,7 +72,7 @@ def price_band_summary(listings: DataFrame, min_rating: float = 4.0, min_price:
 def brand_summary(listings: DataFrame) -> DataFrame:
     """Per brand (title without edge spaces): listings, products, categories, mean rating."""
     branded = listings.where(F.col("title").isNotNull()).withColumn(
-        "brand", F.regexp_replace("title", EDGE_SPACE, ""))
+        "brand", strip_edges("title"))
     return branded.groupBy("brand").agg(
         F.count(F.lit(1)).alias("listing_count"),
         F.count_distinct("product_id").alias("product_count"),

@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 from shopframe.functions.dates import month_of, parse_order_date
 from shopframe.functions.measures import money, share
 from shopframe.functions.ranking import row_number_within
-
-
-def _non_empty(c: str):
-    return F.col(c).isNotNull() & (F.col(c) != "")
+from shopframe.functions.text import non_empty
 
 
 def customer_rfm_features(lines: DataFrame) -> DataFrame:
@@ -20,7 +17,7 @@ def customer_rfm_features(lines: DataFrame) -> DataFrame:
     Uses lines with a non-empty customer id and a readable order date.
     """
     dated = lines.select("customer_id", "order_id", "sales", parse_order_date("order_date").alias("day")).where(
-        _non_empty("customer_id") & F.col("day").isNotNull())
+        non_empty("customer_id") & F.col("day").isNotNull())
     latest_day = dated.select(F.max("day")).scalar()
     return dated.groupBy("customer_id").agg(
         F.datediff(latest_day, F.max("day")).cast("int").alias("recency_days"),
@@ -57,7 +54,7 @@ def product_pair_affinity(lines: DataFrame, min_orders: int = 2) -> DataFrame:
     output per order is bounded by the order's own size. Adaptive skew-join
     handling splits an order that is unusually large.
     """
-    baskets = lines.where(_non_empty("order_id") & _non_empty("product_id")).select(
+    baskets = lines.where(non_empty("order_id") & non_empty("product_id")).select(
         "order_id", "product_id").distinct()
     orders_per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     a = baskets.select("order_id", F.col("product_id").alias("product_a"))
@@ -131,8 +128,6 @@ def monthly_sales_forecast(lines: DataFrame, horizon: int = 3) -> DataFrame:
     ).orderBy(F.asc_nulls_first("category"), "step")
 
 
-
-
 def customer_cohort_retention(lines: DataFrame) -> DataFrame:
     """Share of each first-order-month cohort that orders again N months later.
 
@@ -145,7 +140,7 @@ def customer_cohort_retention(lines: DataFrame) -> DataFrame:
     row per active month.
     """
     day = parse_order_date("order_date")
-    active = lines.where(_non_empty("customer_id") & day.isNotNull()).select(
+    active = lines.where(non_empty("customer_id") & day.isNotNull()).select(
         "customer_id", F.trunc(day, "month").alias("month")).distinct()
     first = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
     joined = active.join(first, "customer_id")
@@ -168,7 +163,7 @@ def repeat_customer_rate(lines: DataFrame) -> DataFrame:
     counted under two segments (the id appears with both) counts in each.
     """
     day = parse_order_date("order_date")
-    per_customer = lines.where(_non_empty("customer_id") & day.isNotNull()).groupBy(
+    per_customer = lines.where(non_empty("customer_id") & day.isNotNull()).groupBy(
         "segment", F.year(day).alias("order_year"), "customer_id").agg(
         F.count_distinct("order_id").alias("orders"))
     grouped = per_customer.groupBy("segment", "order_year").agg(

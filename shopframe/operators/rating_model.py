@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.functions.stats import present
+from shopframe.functions.text import strip_edges
 
-EDGE_SPACE = r"^\s+|\s+$"
 FEATURES = ["_log_price", "_log_count", "_category_mean", "_brand_mean"]
 
 
 def _keys(listings: DataFrame) -> DataFrame:
-    return listings.withColumn("_category", F.lower(F.regexp_replace("category", EDGE_SPACE, ""))).withColumn(
-        "_brand", F.regexp_replace("title", EDGE_SPACE, "")).withColumn("_rating", present("rating"))
+    return listings.withColumn("_category", F.lower(strip_edges("category"))).withColumn(
+        "_brand", strip_edges("title")).withColumn("_rating", present("rating"))
 
 
 def _encode(df: DataFrame, train: DataFrame, key: str, out: str, prior: float, weight: float) -> DataFrame:

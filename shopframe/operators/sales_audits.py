@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from shopframe.functions.dates import is_plain_iso_date, month_of, parse_order_date, utc_date
 from shopframe.functions.measures import count_when, share
+from shopframe.functions.text import null_or_empty
 
 # Columns that identify a delivered line: every column except the arrival time.
 LINE_COLUMNS = [
@@ -21,7 +22,6 @@ LINE_COLUMNS = [
 ]
 
 
-
 def reject_rules() -> list:
     """Quarantine rules in the order they are checked; the first broken rule is the reason."""
     return [
@@ -37,10 +37,6 @@ def reject_rules() -> list:
     ]
 
 
-def _null_or_empty(c: str):
-    return F.col(c).isNull() | (F.col(c) == "")
-
-
 def duplicate_lines(lines: DataFrame, k: int = 10) -> DataFrame:
     """Up to ``k`` (order_id, product_id) pairs on more than one line, most frequent first."""
     return duplicate_lines_all(lines).drop("distinct_row_ids").orderBy(
@@ -60,10 +56,10 @@ def completeness_audit(lines: DataFrame) -> DataFrame:
     """Counts of null row ids, null-or-empty keys and null money; text is not trimmed."""
     return lines.agg(
         count_when(F.col("row_id").isNull()).alias("null_row_ids"),
-        count_when(_null_or_empty("order_id")).alias("empty_order_ids"),
-        count_when(_null_or_empty("order_date")).alias("empty_order_dates"),
-        count_when(_null_or_empty("customer_id")).alias("empty_customer_ids"),
-        count_when(_null_or_empty("product_id")).alias("empty_product_ids"),
+        count_when(null_or_empty("order_id")).alias("empty_order_ids"),
+        count_when(null_or_empty("order_date")).alias("empty_order_dates"),
+        count_when(null_or_empty("customer_id")).alias("empty_customer_ids"),
+        count_when(null_or_empty("product_id")).alias("empty_product_ids"),
         count_when(F.col("sales").isNull()).alias("null_sales"),
         count_when(F.col("profit").isNull()).alias("null_profits"),
     )
@@ -95,7 +91,7 @@ def redelivered_line_dedup(lines: DataFrame) -> DataFrame:
 
 def customer_name_conflicts(lines: DataFrame) -> DataFrame:
     """Customer ids seen under two or more exact name spellings."""
-    named = lines.where(~_null_or_empty("customer_id") & F.col("customer_name").isNotNull())
+    named = lines.where(~null_or_empty("customer_id") & F.col("customer_name").isNotNull())
     per_name = named.groupBy("customer_id", "customer_name").agg(F.count(F.lit(1)).alias("n"))
     grouped = per_name.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("name_count"),
@@ -107,7 +103,7 @@ def customer_name_conflicts(lines: DataFrame) -> DataFrame:
 
 def product_name_conflicts(lines: DataFrame) -> DataFrame:
     """Product ids seen under two or more product names or categories."""
-    known = lines.where(~_null_or_empty("product_id"))
+    known = lines.where(~null_or_empty("product_id"))
     grouped = known.groupBy("product_id").agg(
         F.count_distinct("product_name").alias("name_count"),
         F.count_distinct("category").alias("category_count"),
@@ -131,7 +127,7 @@ def order_date_audit(lines: DataFrame) -> DataFrame:
 
 def order_size_distribution(lines: DataFrame) -> DataFrame:
     """How many orders have one line, two lines and so on."""
-    per_order = lines.where(~_null_or_empty("order_id")).groupBy("order_id").agg(
+    per_order = lines.where(~null_or_empty("order_id")).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines_per_order"))
     return per_order.groupBy("lines_per_order").agg(F.count(F.lit(1)).alias("order_count")).orderBy(
         "lines_per_order")

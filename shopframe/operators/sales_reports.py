@@ -21,14 +21,11 @@ from pyspark.sql import functions as F
 
 from shopframe.functions.dates import month_of, parse_order_date
 from shopframe.functions.measures import exact_mean, money, percent_of, rounded, share
+from shopframe.functions.text import non_empty
 
 SAMPLE_COLUMNS = ["row_id", "order_id", "order_date", "customer_name", "category", "sales", "profit"]
 
 
-def _non_empty(c: str):
-    return F.col(c).isNotNull() & (F.col(c) != "")
-
-
 def record_count(lines: DataFrame) -> DataFrame:
     """Number of order lines, repeats and rows with nulls included."""
     return lines.agg(F.count(F.lit(1)).alias("total_records"))
@@ -295,7 +292,7 @@ def top_products_per_category(lines: DataFrame, k: int = 3) -> DataFrame:
 
 def top_customers_per_region(lines: DataFrame, k: int = 5) -> DataFrame:
     """Within each region, the ``k`` customers with the highest total spend."""
-    grouped = lines.where(F.col("region").isNotNull() & _non_empty("customer_id")).groupBy(
+    grouped = lines.where(F.col("region").isNotNull() & non_empty("customer_id")).groupBy(
         "region", "customer_id").agg(
         money("sales").alias("total_spend"),
         F.count_distinct("order_id").alias("total_orders"),
@@ -309,7 +306,7 @@ def top_customers_per_region(lines: DataFrame, k: int = 5) -> DataFrame:
 def customer_summary(lines: DataFrame) -> DataFrame:
     """One row per customer account: orders, lines, spend, profit, first and last order date."""
     day = parse_order_date("order_date")
-    return lines.where(_non_empty("customer_id")).groupBy("customer_id").agg(
+    return lines.where(non_empty("customer_id")).groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.count(F.lit(1)).alias("line_count"),
         money("sales").alias("total_spend"),
@@ -321,7 +318,7 @@ def customer_summary(lines: DataFrame) -> DataFrame:
 
 def product_summary(lines: DataFrame) -> DataFrame:
     """One row per product: lines, units, sales, profit, distinct orders and customers."""
-    return lines.where(_non_empty("product_id")).groupBy("product_id").agg(
+    return lines.where(non_empty("product_id")).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         money("sales").alias("total_sales"),

@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 
 from shopframe.functions.dates import month_of, parse_order_date, utc_date
 from shopframe.functions.measures import rounded
+from shopframe.functions.text import non_empty
 from shopframe.operators import sales_audits as audits
 from shopframe.sources.tables import ORDER_LINES_SCHEMA
 from shopframe.streaming.runner import order_line_stream, read_partials, run_available, write_batch_partition
 
 
-def _non_empty(c: str):
-    return F.col(c).isNotNull() & (F.col(c) != "")
-
-
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
@@ -133,7 +130,7 @@ def streaming_customer_spend(spark: SparkSession, landing_dir: str, state_dir: s
     sums_path, pairs_path = f"{state_dir}/customer_sums", f"{state_dir}/customer_orders"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        known = batch.where(_non_empty("customer_id"))
+        known = batch.where(non_empty("customer_id"))
         write_batch_partition(known.groupBy("customer_id").agg(
             F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("lines")), sums_path, batch_id)
         write_batch_partition(known.where(F.col("order_id").isNotNull()).select(
