@@ -70,13 +70,8 @@ def product_pair_affinity(lines: DataFrame, min_orders: int = 2) -> DataFrame:
         F.desc("pair_orders"), "product_a", "product_b")
 
 
-def customer_kmeans_segments(lines: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 30) -> DataFrame:
-    """Clusters of customers with similar recency, frequency and spend (k-means on scaled features).
-
-    Features are log-scaled and standardised so spend does not dominate;
-    Spark ML's k-means|| initialisation and Lloyd iterations run distributed.
-    """
-    from pyspark.ml.clustering import KMeans
+def customer_feature_vectors(lines: DataFrame) -> DataFrame:
+    """Per customer: RFM columns plus ``features``, the log-scaled, standardised (r, f, m) vector."""
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     features = customer_rfm_features(lines).withColumn("_m", F.coalesce(F.col("monetary"), F.lit(0.0)))
@@ -87,23 +82,37 @@ def customer_kmeans_segments(lines: DataFrame, k: int = 4, seed: int = 42, max_i
         (F.signum("_m") * F.log1p(F.abs("_m"))).alias("_s"),
     )
     assembled = VectorAssembler(inputCols=["_r", "_f", "_s"], outputCol="_raw").transform(logged)
-    scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(
-        assembled).transform(assembled)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="cluster").fit(scaled)
-    return model.transform(scaled).select(
+    scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
+    return scaler.transform(assembled).drop("_r", "_f", "_s", "_raw")
+
+
+def customer_kmeans_segments(lines: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 30) -> DataFrame:
+    """Clusters of customers with similar recency, frequency and spend (k-means on scaled features).
+
+    Features are log-scaled and standardised so spend does not dominate;
+    Spark ML's k-means|| initialisation and Lloyd iterations run distributed.
+    """
+    from pyspark.ml.clustering import KMeans
+
+    vectors = customer_feature_vectors(lines)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(vectors)
+    return model.transform(vectors).select(
         "customer_id", F.col("cluster").cast("int").alias("cluster"), "recency_days", "frequency", "monetary")
 
 
-def monthly_sales_forecast(lines: DataFrame, horizon: int = 3) -> DataFrame:
+def monthly_sales_forecast(lines: DataFrame, horizon: int = 3, history_end: str | None = None) -> DataFrame:
     """Next ``horizon`` months of sales per category: linear trend times a month-of-year factor.
 
     Per category, monthly sales are fitted with a least-squares line over the
     month index (``regr_slope``/``regr_intercept`` aggregates); the seasonal
     factor of a calendar month is the mean ratio of actual to trend in that
     month. All of it is grouped aggregation over the monthly table.
+    ``history_end`` ('YYYY-MM-DD') ignores later orders, to back-test the
+    forecast against months that are known.
     """
     day = parse_order_date("order_date")
-    monthly = lines.where(day.isNotNull()).groupBy(
+    known = day.isNotNull() if history_end is None else day <= F.lit(history_end).cast("date")
+    monthly = lines.where(known).groupBy(
         "category", F.trunc(day, "month").alias("month_start")).agg(F.sum("sales").cast("double").alias("sales"))
     indexed = monthly.withColumn("t", (F.year("month_start") * 12 + F.month("month_start")).cast("double"))
     trend = indexed.groupBy("category").agg(

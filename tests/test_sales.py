@@ -237,3 +237,34 @@ def test_growth_needs_the_calendar_month_before(spark):
     assert rows["2017-01"].previous_sales is None
     assert rows["2017-03"].previous_sales is None and rows["2017-03"].growth_percentage is None
     assert rows["2017-04"].previous_sales == 10.0 and rows["2017-04"].growth_percentage == 50.0
+
+
+@pytest.mark.parametrize("cut", ["2018-12-31", "2019-09-30"])
+def test_forecast_beats_naive_on_held_out_months(spark, cut):
+    lines = order_lines(spark, table_dir("sf0.1"))
+    forecast = customer_analytics.monthly_sales_forecast(lines, 3, history_end=cut).where(
+        F.col("category").isNotNull())
+    day = parse_order_date("order_date")
+    month = F.date_format(day, "yyyy-MM")
+    actual = lines.where(day.isNotNull()).groupBy("category", month.alias("forecast_month")).agg(
+        F.sum("sales").cast("double").alias("actual"))
+    last = lines.where(month == cut[:7]).groupBy("category").agg(F.sum("sales").cast("double").alias("naive"))
+    joined = forecast.join(actual, ["category", "forecast_month"]).join(last, "category")
+    errors = joined.agg(
+        F.avg(F.abs(F.col("forecast_sales") - F.col("actual")) / F.col("actual")).alias("model"),
+        F.avg(F.abs(F.col("naive") - F.col("actual")) / F.col("actual")).alias("naive"),
+        F.count(F.lit(1)).alias("n")).first()
+    assert errors.n >= 3 * 7
+    assert errors.model < errors.naive and errors.model < 0.15
+
+
+def test_kmeans_clusters_beat_random_assignment(spark):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+
+    lines = order_lines(spark, table_dir("sf0.01"))
+    vectors = customer_analytics.customer_feature_vectors(lines)
+    clusters = customer_analytics.customer_kmeans_segments(lines).select("customer_id", "cluster")
+    scored = vectors.join(clusters, "customer_id")
+    evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="cluster")
+    shuffled = scored.withColumn("cluster", (F.abs(F.xxhash64("customer_id")) % 4).cast("int"))
+    assert evaluator.evaluate(scored) > 0.25 > evaluator.evaluate(shuffled)
