@@ -205,3 +205,20 @@ def test_exports_read_from_plain_files(spark, work_dir):
     records = exports.scan_exports(spark, os.path.dirname(folder), unpacked=False).collect()
     assert [(r.record_no, r.product_id, r.rating) for r in records] == [(1, 7, 4.2), (2, 8, None)]
     assert records[0].file_name.endswith("000/listing-1.csv")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_export_file_summary_matches_python(spark, folder):
+    data = table_dir(folder)
+    got = {r.file_name: r for r in catalogue.export_file_summary(spark, data).collect()}
+    files = listing_files(spark, data).collect()
+    assert set(got) == {f.file_name for f in files}
+    for f in files:
+        text = f.content[1:] if f.content.startswith("﻿") else f.content
+        records = list(csv.reader(io.StringIO(text, newline="")))[1:]
+        row = got[f.file_name]
+        assert row.record_count == len(records)
+        assert row.missing_fields == sum(v in exports.MISSING_TOKENS for rec in records for v in rec)
+        assert row.has_bom == f.content.startswith("﻿")
+        assert row.crlf == f.content.split("\n", 1)[0].endswith("\r")
+        assert row.bytes == len(f.content.encode("utf-8"))
