@@ -36,8 +36,11 @@ NUMBER_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
 
 
 def unpack_exports(files: DataFrame, folder: str) -> str:
-    """Write each (file_name, content) row as one file below ``folder``; returns ``folder``."""
-    files.select("file_name", "content").write.mode("overwrite").partitionBy("file_name").text(folder)
+    """Write each (file_name, content) row as one file below a new ``folder``; returns ``folder``.
+
+    The folder must not exist yet; nothing already stored is replaced.
+    """
+    files.select("file_name", "content").write.mode("errorifexists").partitionBy("file_name").text(folder)
     return folder
 
 
