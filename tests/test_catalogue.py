@@ -122,7 +122,7 @@ def test_parse_errors_and_file_summary(spark, work_dir):
         ("b.csv", "﻿product_id,title,rating,ratings_count,initial_price,final_price,category,seller\r\n"
                   "3,T,4.1,2,100,90,c\r\n4,T,four,2,100,90,c,s\r\n5,T,4.0,x1,100,90,c,s"),
     ], "file_name string, content string")
-    folder = exports.unpack_exports(files, tempfile.mkdtemp(dir=work_dir.replace("file:", "")))
+    folder = exports.unpack_exports(files, os.path.join(tempfile.mkdtemp(dir=work_dir.replace("file:", "")), "exports"))
     raw = exports.read_raw_records(spark, folder)
     errors = {(r.file_name, r.record_no): r.error for r in exports.parse_errors(raw).collect()}
     assert errors == {("b.csv", 1): "field_count", ("b.csv", 2): "bad_number", ("b.csv", 3): "bad_number"}
