@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     # Re-plan at run time: coalesce small shuffle partitions, split skewed ones.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Coalesce to the advisory partition size rather than to the core count.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Dates of timestamps are UTC dates.
     "spark.sql.session.timeZone": "UTC",
