@@ -32,7 +32,7 @@ _CANDIDATE_SCHEMA = ("file_name string, record_no bigint, product_id bigint, tit
                      "ratings_count bigint, initial_price bigint, category string, kind string")
 
 
-def export_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def export_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 100) -> DataFrame:
     """Raw records of export files landing below ``landing_dir`` (folders ``file_name=<name>``)."""
     return (spark.readStream.schema(_RAW_SCHEMA)
             .option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
@@ -51,7 +51,7 @@ def _typed(batch: DataFrame) -> DataFrame:
 
 
 def streaming_catalogue_clean(spark: SparkSession, landing_dir: str, state_dir: str, min_rating: float = 4.0,
-                              min_price: float = 1000, seed: int = 42, files_per_batch: int = 1) -> DataFrame:
+                              min_price: float = 1000, seed: int = 42, files_per_batch: int = 100) -> DataFrame:
     """Process newly landed exports and return the cleaned catalogue of everything seen so far."""
     hist_path, cand_path = f"{state_dir}/rating_histogram", f"{state_dir}/candidates"
 

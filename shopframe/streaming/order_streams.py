@@ -29,7 +29,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def streaming_monthly_trend(spark: SparkSession, landing_dir: str, state_dir: str,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int = 100) -> DataFrame:
     """Monthly sales, profit and distinct orders, kept current as lines (late ones included) arrive.
 
     Each batch writes its exact per-month sums and its distinct (month, order)
@@ -59,7 +59,7 @@ def streaming_monthly_trend(spark: SparkSession, landing_dir: str, state_dir: st
 
 
 def streaming_region_totals(spark: SparkSession, landing_dir: str, state_dir: str,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int = 100) -> DataFrame:
     """Running line count, sales, profit and latest arrival per region.
 
     A stateful streaming aggregation keeps exact decimal sums per region in
@@ -84,7 +84,7 @@ def streaming_region_totals(spark: SparkSession, landing_dir: str, state_dir: st
 
 
 def streaming_quality_counts(spark: SparkSession, landing_dir: str, state_dir: str,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int = 100) -> DataFrame:
     """Per arrival day (UTC date of ingested_at): lines, incomplete lines and invalid lines."""
     path = f"{state_dir}/quality_counts"
 
@@ -109,7 +109,7 @@ def streaming_quality_counts(spark: SparkSession, landing_dir: str, state_dir: s
 
 def streaming_high_value_lines(spark: SparkSession, landing_dir: str, state_dir: str, region: str = "West",
                                category: str = "Technology", threshold: float = 500,
-                               files_per_batch: int = 1) -> DataFrame:
+                               files_per_batch: int = 100) -> DataFrame:
     """Each matching line once per arrival, appended through the exactly-once file sink."""
     from decimal import Decimal
 
@@ -125,7 +125,7 @@ def streaming_high_value_lines(spark: SparkSession, landing_dir: str, state_dir:
 
 
 def streaming_customer_spend(spark: SparkSession, landing_dir: str, state_dir: str,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int = 100) -> DataFrame:
     """Total spend, distinct orders and lines per customer account, kept current as lines arrive."""
     sums_path, pairs_path = f"{state_dir}/customer_sums", f"{state_dir}/customer_orders"
 
@@ -148,7 +148,7 @@ def streaming_customer_spend(spark: SparkSession, landing_dir: str, state_dir: s
 
 
 def streaming_late_line_report(spark: SparkSession, landing_dir: str, state_dir: str, max_days: int = 7,
-                               files_per_batch: int = 1) -> DataFrame:
+                               files_per_batch: int = 100) -> DataFrame:
     """Daily on-time sales by order date; lines arriving more than ``max_days`` late are only counted.
 
     Whether a line is on time depends only on its own order date and arrival
@@ -189,7 +189,7 @@ def closed_order_dates(spark: SparkSession, state_dir: str, max_days: int = 7) -
 
 
 def incremental_order_lines_load(spark: SparkSession, landing_dir: str, state_dir: str,
-                                 files_per_batch: int = 1) -> DataFrame:
+                                 files_per_batch: int = 100) -> DataFrame:
     """Append each newly delivered line once to the target table, keeping its first arrival.
 
     A batch first collapses its own copies (earliest ingested_at), then keeps

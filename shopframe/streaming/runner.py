@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopframe.sources.tables import ORDER_LINES_SCHEMA
 
 
-def order_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def order_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 100) -> DataFrame:
     """Order-line files landing in ``landing_dir`` (parquet), oldest first."""
     return (spark.readStream.schema(ORDER_LINES_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
