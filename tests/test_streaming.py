@@ -85,6 +85,20 @@ def test_late_line_report_stream(spark, work_dir, arrivals):
     assert sum(r.on_time_lines + r.late_lines for r in got.collect()) == dated.count()
 
 
+def test_closed_days_follow_latest_arrival(spark, work_dir, arrivals):
+    lines, quarters = arrivals
+    root = tempfile.mkdtemp(prefix="stream-", dir=work_dir.replace("file:", ""))
+    land_by_quarter(lines, f"{root}/landing", quarters[:4])
+    order_streams.streaming_late_line_report(spark, f"{root}/landing", f"{root}/state")
+    latest = lines.where(F.date_format("ingested_at", "yyyy-Q").isin(quarters[:4])).select(
+        F.to_date(F.max("ingested_at"))).first()[0]
+    closed = {r.order_date for r in order_streams.closed_order_dates(spark, f"{root}/state").collect()}
+    assert closed and all((latest - d).days > 7 for d in closed)
+    report = order_streams.streaming_late_line_report(spark, f"{root}/landing", f"{root}/state")
+    open_days = {r.order_date for r in report.collect()} - closed
+    assert all((latest - d).days <= 7 for d in open_days)
+
+
 def test_incremental_load_stream(spark, work_dir, arrivals):
     got = run_with_restart(spark, work_dir, arrivals, order_streams.incremental_order_lines_load)
     want = sales_audits.redelivered_line_dedup(arrivals[0])
