@@ -45,15 +45,15 @@ def _local_frequent(threshold: float):
     """Per partition: exact local counts, keeping only ids above ``threshold`` of the partition's lines."""
 
     def run(batches):
-        counts = None
+        partial_counts = []
         total = 0
         for batch in batches:
             ids = batch["product_id"]
             total += len(ids)
-            vc = ids.value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or total == 0:
+            partial_counts.append(ids.value_counts())
+        if total == 0:
             return
+        counts = pd.concat(partial_counts).groupby(level=0).sum()
         kept = counts[counts > threshold * total]
         yield pd.DataFrame({"product_id": kept.index.astype(object), "n": kept.values.astype("int64")})
 
