@@ -91,10 +91,12 @@ def customer_kmeans_segments(lines: DataFrame, k: int = 4, seed: int = 42, max_i
 
     Features are log-scaled and standardised so spend does not dominate;
     Spark ML's k-means|| initialisation and Lloyd iterations run distributed.
+    The feature table (one row per customer) is checkpointed first, so the
+    iterations do not re-aggregate the order lines.
     """
     from pyspark.ml.clustering import KMeans
 
-    vectors = customer_feature_vectors(lines)
+    vectors = customer_feature_vectors(lines).checkpoint(eager=True)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(vectors)
     return model.transform(vectors).select(
         "customer_id", F.col("cluster").cast("int").alias("cluster"), "recency_days", "frequency", "monetary")

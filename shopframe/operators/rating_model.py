@@ -4,7 +4,9 @@ The model is a gradient-boosted regression tree ensemble (Spark ML) on:
 log list price, log rating count, and smoothed mean ratings of the listing's
 category and brand (target encoding computed with grouped aggregates, so a
 brand with few listings leans towards the overall mean). It is trained on
-listings with a present rating and predicts the others.
+listings with a present rating and predicts the others. The assembled
+training rows are checkpointed, so the boosting iterations read them instead
+of re-running the encoding joins.
 """
 
 from __future__ import annotations
@@ -48,7 +50,8 @@ def fit_rating_model(train_listings: DataFrame, seed: int = 42):
     prior = keyed.agg(F.avg("_rating")).first()[0]
     prior = float(prior) if prior is not None else 0.0
     feats = featurize(train_listings.join(keyed.select("line_no"), "line_no", "left_semi"), keyed, prior)
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="_x").transform(feats)
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="_x").transform(feats).select(
+        "_x", "_rating").checkpoint(eager=True)
     model = GBTRegressor(featuresCol="_x", labelCol="_rating", maxIter=30, maxDepth=4, seed=seed).fit(assembled)
     return model, prior, keyed
 
