@@ -24,6 +24,8 @@ DEFAULT_CONF = {
     # Streaming state (per-key sums, seen keys) lives in RocksDB, not on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Remove checkpoint files (exact ranks, model features) once their data is no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
