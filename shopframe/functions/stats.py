@@ -2,15 +2,20 @@
 
 Spark's exact ``median`` gathers every value of a group into one buffer. The
 exact median here is read from a histogram of distinct values instead: the
-``groupBy(value).count()`` runs distributed and only one row per distinct
-value (for ratings: at most 41) reaches the step that finds the middle.
+``groupBy(value).count()`` runs distributed (for ratings it has at most 41
+rows per group), the running counts over the histogram are computed with
+range partitioning (``functions.ranking.running_total_within``), so even a
+column with a distinct value per row never meets in one task, and the middle
+values are picked by a grouped aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopframe.functions.ranking import running_total_within
+
 
 def present(c) -> Column:
     """The double value, with NaN turned into null (NaN counts as missing)."""
@@ -21,13 +26,20 @@ def present(c) -> Column:
 def histogram_median(histogram: DataFrame, keys: list[str], value: str, count: str) -> DataFrame:
     """Per group of ``keys``: ``median``, the exact median of a (value, count) histogram.
 
-    ``value`` must be non-null. With an even total count it is the mean of the
-    two middle values. The window runs over distinct values only.
+    ``value`` must be non-null and appear once per group. With an even total
+    count it is the mean of the two middle values.
     """
-    upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cumulative = histogram.select(
-        *keys, F.col(value).alias("_v"), F.sum(count).over(upto).alias("_through"),
-        F.sum(count).over(Window.partitionBy(*keys)).alias("_total"))
+    entries = histogram.select(*keys, F.col(value).alias("_v"), F.col(count).alias("_n"))
+    through = running_total_within(entries, [F.asc("_v")], "_n", keys, name="_through")
+    totals = entries.groupBy(*keys).agg(F.sum("_n").alias("_total"))
+    if keys:
+        renamed = totals.select(*[F.col(k).alias(f"_t_{k}") for k in keys], "_total")
+        condition = F.lit(True)
+        for k in keys:
+            condition = condition & through[k].eqNullSafe(renamed[f"_t_{k}"])
+        cumulative = through.join(renamed, condition).drop(*[f"_t_{k}" for k in keys])
+    else:
+        cumulative = through.withColumn("_total", totals.select("_total").scalar())
     lower_rank = F.floor((F.col("_total") + 1) / 2)
     upper_rank = F.floor(F.col("_total") / 2) + 1
     picked = cumulative.groupBy(*keys).agg(

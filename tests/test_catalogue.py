@@ -222,3 +222,19 @@ def test_export_file_summary_matches_python(spark, folder):
         assert row.has_bom == f.content.startswith("﻿")
         assert row.crlf == f.content.split("\n", 1)[0].endswith("\r")
         assert row.bytes == len(f.content.encode("utf-8"))
+
+
+def test_exact_median_of_continuous_values_matches_numpy(spark):
+    import numpy as np
+    from shopframe.functions.stats import exact_median_frame, grouped_exact_median
+
+    # Made-up continuous values, nearly all distinct, with a skewed group holding half of them.
+    rng = np.random.default_rng(3)
+    values = rng.normal(100, 25, 4001).round(3)
+    groups = ["hot" if i % 2 == 0 else f"g{i % 7}" for i in range(len(values))]
+    df = spark.createDataFrame([(g, float(v)) for g, v in zip(groups, values)], "g string, v double")
+    assert exact_median_frame(df, "v").first()[0] == pytest.approx(float(np.median(values)))
+    got = {r.g: r.median for r in grouped_exact_median(df, ["g"], "v").collect()}
+    for g in set(groups):
+        want = float(np.median([v for x, v in zip(groups, values) if x == g]))
+        assert got[g] == pytest.approx(want)
