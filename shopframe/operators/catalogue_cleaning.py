@@ -25,13 +25,16 @@ def _order_columns(order_by) -> list[Column]:
     return [F.asc_nulls_first(c) for c in cols]
 
 
-def fill_median(df: DataFrame, column: str = "rating", median_of: DataFrame | None = None) -> DataFrame:
+def fill_median(df: DataFrame, column: str = "rating", median_of: DataFrame | None = None,
+                median: Column | None = None) -> DataFrame:
     """Replace null and NaN in ``column`` by the exact median of its present values.
 
     The median is taken over ``median_of`` (default: ``df`` itself) before any
-    row is dropped, and enters the plan as a scalar subquery.
+    row is dropped, and enters the plan as a scalar subquery; pass ``median``
+    (from :func:`shopframe.functions.stats.exact_median`) to reuse one
+    already computed.
     """
-    m = exact_median(median_of if median_of is not None else df, column)
+    m = median if median is not None else exact_median(median_of if median_of is not None else df, column)
     return df.withColumn(column, F.coalesce(present(column), m))
 
 
@@ -103,9 +106,10 @@ def approx_median_fill(df: DataFrame, column: str = "rating", relative_error: fl
     return df.withColumn(column, F.coalesce(present(column), m))
 
 
-def impute_and_filter(df: DataFrame, min_rating: float = 4.0, min_price: float = 1000) -> DataFrame:
+def impute_and_filter(df: DataFrame, min_rating: float = 4.0, min_price: float = 1000,
+                      median: Column | None = None) -> DataFrame:
     """The first cleaning stages: median fill, zero fill, drop rows missing title or price, filter."""
-    return (df.transform(fill_median, "rating")
+    return (df.transform(fill_median, "rating", None, median)
               .transform(fill_constant, "ratings_count", 0)
               .transform(drop_missing, ("title", "initial_price"))
               .transform(premium_filter, min_rating, min_price))
@@ -119,7 +123,7 @@ def derive_amounts(df: DataFrame, seed: int = 42) -> DataFrame:
 
 
 def clean_catalogue(listings: DataFrame, order_by="line_no", seed: int = 42,
-                    min_rating: float = 4.0, min_price: float = 1000) -> DataFrame:
+                    min_rating: float = 4.0, min_price: float = 1000, median: Column | None = None) -> DataFrame:
     """The whole cleaning: one cleaned row per well-rated premium product.
 
     Stages, in order: the exact median of all present ratings fills missing
@@ -130,7 +134,7 @@ def clean_catalogue(listings: DataFrame, order_by="line_no", seed: int = 42,
     quantity and the total amount are added.
     """
     keep = [order_by] if isinstance(order_by, str) else list(order_by)
-    cleaned = (listings.transform(impute_and_filter, min_rating, min_price)
+    cleaned = (listings.transform(impute_and_filter, min_rating, min_price, median)
                        .transform(select_columns, CATALOGUE_COLUMNS, keep)
                        .transform(dedup_keep_first, ("product_id",), order_by)
                        .transform(derive_amounts, seed))
@@ -138,14 +142,14 @@ def clean_catalogue(listings: DataFrame, order_by="line_no", seed: int = 42,
 
 
 def cleaning_funnel(listings: DataFrame, min_rating: float = 4.0, min_price: float = 1000,
-                    loaded_cols: int | None = None) -> DataFrame:
+                    loaded_cols: int | None = None, median: Column | None = None) -> DataFrame:
     """Rows and columns after each cleaning stage, from one aggregate over the table.
 
     Each stage is a condition on the row (plus, for the last stage, a distinct
     count of product ids in which null is one value), so all four counts come
     from a single pass; only the median is a separate, small job.
     """
-    m = exact_median(listings, "rating")
+    m = median if median is not None else exact_median(listings, "rating")
     rating = F.coalesce(present("rating"), m)
     kept = F.col("title").isNotNull() & F.col("initial_price").isNotNull()
     passed = kept & (rating >= F.lit(min_rating)) & (F.col("initial_price") > F.lit(min_price))

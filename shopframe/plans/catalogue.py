@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopframe.functions.stats import exact_median
 from shopframe.operators import catalogue_cleaning as cleaning
 from shopframe.operators import catalogue_profiling as profiling
 from shopframe.operators import catalogue_reports as summaries
@@ -179,9 +180,10 @@ def clean_product_catalogue(spark: SparkSession, data_dir: str, output: str | No
     target = output or work_path(spark, "cleaned_catalogue_csv")
     records, scratch = _exported_records(spark, data_dir)
     order = ["file_name", "record_no"]
-    cleaned = cleaning.clean_catalogue(records, order_by=order)
+    median = exact_median(records, "rating")
+    cleaned = cleaning.clean_catalogue(records, order_by=order, median=median)
     csv_files.write_csv(cleaned, target)
-    funnel = cleaning.cleaning_funnel(records.drop(*order), loaded_cols=len(exports.EXPORT_COLUMNS))
+    funnel = cleaning.cleaning_funnel(records.drop(*order), loaded_cols=len(exports.EXPORT_COLUMNS), median=median)
     funnel.write.mode("overwrite").parquet(f"{target}_funnel")
     for folder in scratch:
         remove_own_folder(spark, folder)
