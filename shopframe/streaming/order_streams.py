@@ -53,9 +53,9 @@ def streaming_monthly_trend(spark: SparkSession, landing_dir: str, state_dir: st
                                              rounded(F.sum("profit")).alias("total_profit"))
     orders = pairs.groupBy("order_month").agg(F.count_distinct("order_id").alias("unique_orders"))
     joined = _null_safe_join(totals, orders, ["order_month"])
-    return joined.select("order_month", "total_sales", "total_profit",
-                         F.coalesce("unique_orders", F.lit(0)).cast("bigint").alias("unique_orders")).orderBy(
-        F.asc_nulls_first("order_month"))
+    months = joined.select("order_month", "total_sales", "total_profit",
+                           F.coalesce("unique_orders", F.lit(0)).cast("bigint").alias("unique_orders"))
+    return _publish(spark, months, f"{state_dir}/months").orderBy(F.asc_nulls_first("order_month"))
 
 
 def streaming_region_totals(spark: SparkSession, landing_dir: str, state_dir: str,
@@ -126,7 +126,12 @@ def streaming_high_value_lines(spark: SparkSession, landing_dir: str, state_dir:
 
 def streaming_customer_spend(spark: SparkSession, landing_dir: str, state_dir: str,
                              files_per_batch: int = 100) -> DataFrame:
-    """Total spend, distinct orders and lines per customer account, kept current as lines arrive."""
+    """Total spend, distinct orders and lines per customer account, kept current as lines arrive.
+
+    Each batch appends its exact partial sums and distinct (customer, order)
+    pairs; after the run the partials are merged into the customer table
+    ``<state_dir>/customers``, one row per customer.
+    """
     sums_path, pairs_path = f"{state_dir}/customer_sums", f"{state_dir}/customer_orders"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -143,8 +148,19 @@ def streaming_customer_spend(spark: SparkSession, landing_dir: str, state_dir: s
                                              F.sum("lines").cast("bigint").alias("line_count"))
     orders = pairs.groupBy("customer_id").agg(F.count_distinct("order_id").alias("total_orders"))
     joined = totals.join(orders, "customer_id", "left")
-    return joined.select("customer_id", "total_spend",
-                         F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"), "line_count")
+    customers = joined.select("customer_id", "total_spend",
+                              F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"), "line_count")
+    return _publish(spark, customers, f"{state_dir}/customers")
+
+
+def _publish(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
+    """Write the merged report as this job's sink table (one row per key) and return it as stored.
+
+    The per-batch partials stay the source of truth, so a run that stops while
+    writing leaves them intact and the next run rewrites the table.
+    """
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def streaming_late_line_report(spark: SparkSession, landing_dir: str, state_dir: str, max_days: int = 7,
