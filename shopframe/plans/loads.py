@@ -35,17 +35,20 @@ def order_lines_typed_load(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def order_lines_quality_gate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write accepted lines to ``<output>/accepted`` and rejected ones with their reason to
-    ``<output>/quarantine``; return both, each row carrying ``reject_reason`` (null if accepted)."""
+    """Split lines into the clean table ``<output>/outcome=accepted`` and the quarantine table
+    ``<output>/outcome=quarantine`` in one pass; return all lines, each with ``reject_reason``.
+
+    Every line gets the first quality rule it breaks (null when accepted) and
+    both tables come from a single scan and a single write partitioned by the
+    outcome; each task writes its own rows to both folders, so no shuffle is
+    needed however lopsided the split is. The previous output is replaced.
+    """
     target = output or work_path(spark, "order_lines_gate")
     gated = audits.with_reject_reason(order_lines(spark, data_dir))
-    gated.where(F.col("reject_reason").isNull()).drop("reject_reason").write.mode("overwrite").parquet(
-        f"{target}/accepted")
-    gated.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{target}/quarantine")
-    accepted = spark.read.schema(ORDER_LINES_SCHEMA).parquet(f"{target}/accepted").withColumn(
-        "reject_reason", F.lit(None).cast("string"))
-    quarantined = spark.read.schema(ORDER_LINES_SCHEMA + ", reject_reason string").parquet(f"{target}/quarantine")
-    return accepted.unionByName(quarantined)
+    outcome = F.when(F.col("reject_reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantine"))
+    gated.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(target)
+    stored = spark.read.schema(ORDER_LINES_SCHEMA + ", reject_reason string, outcome string").parquet(target)
+    return stored.drop("outcome")
 
 
 def redelivered_line_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
