@@ -46,9 +46,12 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         p.add_argument("--master", default=None)
         p.add_argument("--checkpoint-dir", default=None)
+        p.add_argument("--shuffle-partitions", type=int, default=None)
     args = parser.parse_args(argv)
 
     conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
+    if args.shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(args.shuffle_partitions)
     spark = build_session(args.master, conf=conf)
     if args.command == "run":
         result = find_job(args.job, BATCH_MODULES)(spark, args.data)
