@@ -19,78 +19,96 @@ CLEANED_SCHEMA = ("product_id bigint, title string, rating double, ratings_count
 
 
 def fill_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue with missing ratings replaced by the exact median rating of the whole table."""
     return cleaning.fill_median(product_listings(spark, data_dir), "rating")
 
 
 def fill_constant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue with missing ratings_count values replaced by 0."""
     return cleaning.fill_constant(product_listings(spark, data_dir), "ratings_count", 0)
 
 
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue rows that have both a title and a list price."""
     return cleaning.drop_missing(product_listings(spark, data_dir))
 
 
 def premium_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue rows with rating >= 4.0 and list price above 1000."""
     return cleaning.premium_filter(product_listings(spark, data_dir))
 
 
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """line_no and the six catalogue columns the cleaned output keeps."""
     return cleaning.select_columns(product_listings(spark, data_dir))
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first listing of each product in file order."""
     return cleaning.dedup_keep_first(product_listings(spark, data_dir))
 
 
 def copy_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """line_no, initial_price and price, a copy of the list price."""
     listings = product_listings(spark, data_dir)
     return cleaning.copy_column(listings).select("line_no", "initial_price", "price")
 
 
 def seeded_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """line_no, product_id and the seeded quantity from 1 to 10 (seed 42)."""
     listings = product_listings(spark, data_dir)
     return cleaning.seeded_quantity(listings).select("line_no", "product_id", "quantity")
 
 
 def line_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """line_no, price, seeded quantity and total amount of every listing."""
     listings = product_listings(spark, data_dir)
     derived = cleaning.derive_amounts(listings)
     return derived.select("line_no", "price", "quantity", "total_amount")
 
 
 def approx_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """line_no and rating, missing ratings filled with an approximate median."""
     return cleaning.approx_median_fill(product_listings(spark, data_dir)).select("line_no", "rating")
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count (repeats included) and column count."""
     return profiling.table_shape(product_listings(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 5 rows in file order (a per-partition top-n, not a full sort)."""
     return profiling.preview_rows(product_listings(spark, data_dir))
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column: position, type and count of present values."""
     return profiling.schema_profile(product_listings(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column (NaN counts in floating-point columns)."""
     return profiling.null_counts(product_listings(spark, data_dir))
 
 
 def columns_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the columns with at least one missing value."""
     return profiling.columns_with_nulls(product_listings(spark, data_dir))
 
 
 def duplicate_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows minus distinct product ids, null ids counting as one value."""
     return profiling.duplicate_key_count(product_listings(spark, data_dir))
 
 
 def catalogue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column: position, type, present and missing counts, and the row count."""
     return profiling.catalogue_profile(product_listings(spark, data_dir))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of the catalogue after each cleaning stage."""
     return cleaning.cleaning_funnel(product_listings(spark, data_dir))
 
 
@@ -103,31 +121,38 @@ def clean_product_listings(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def premium_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category of the cleaned catalogue: products, mean rating, price range, total amount."""
     cleaned = cleaning.clean_catalogue(product_listings(spark, data_dir), order_by="line_no")
     return summaries.premium_category_summary(cleaned)
 
 
 def catalogue_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalised category (edge spaces removed, lower case): counts, median rating, price range."""
     return summaries.catalogue_category_profile(product_listings(spark, data_dir))
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per rating value; null and NaN together form the null group."""
     return summaries.rating_distribution(product_listings(spark, data_dir))
 
 
 def price_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings, products, mean rating and premium listings per power-of-ten price band."""
     return summaries.price_band_summary(product_listings(spark, data_dir))
 
 
 def brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand (title without edge spaces): listings, products, categories, mean rating."""
     return summaries.brand_summary(product_listings(spark, data_dir))
 
 
 def duplicate_listing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products listed at least twice, with the spread of their ratings and prices."""
     return summaries.duplicate_listing_report(product_listings(spark, data_dir))
 
 
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing with its rating, missing ones filled by the model's prediction."""
     return rating_model.rating_prediction(product_listings(spark, data_dir))
 
 
