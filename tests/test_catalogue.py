@@ -238,3 +238,11 @@ def test_exact_median_of_continuous_values_matches_numpy(spark):
     for g in set(groups):
         want = float(np.median([v for x, v in zip(groups, values) if x == g]))
         assert got[g] == pytest.approx(want)
+
+
+def test_doubles_are_written_without_exponents(spark):
+    # Made-up values that Spark would otherwise print in exponent form.
+    df = spark.createDataFrame([(1, 12345678.5), (2, 0.00012), (3, 4.1), (4, float("nan")), (5, None), (6, -2.5e9)],
+                               "id int, v double")
+    got = {r.id: r.t for r in df.select("id", csv_files.plain_decimal_text(F.col("v")).alias("t")).collect()}
+    assert got == {1: "12345678.5", 2: "0.00012", 3: "4.1", 4: None, 5: None, 6: "-2500000000"}
