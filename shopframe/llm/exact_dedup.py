@@ -10,9 +10,10 @@ Text itself is never shuffled: rows travel as id, length and hashes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopframe.llm.bit_filter import filter_array, may_contain
 from shopframe.llm.text_columns import ascii_lower, stored_with_row_id
 
 #: Characters of the text that the first hash covers.
@@ -21,18 +22,6 @@ PREFIX_CHARS = 64
 FILTER_WORDS = 1 << 16
 
 
-def _repeated_filter(keys: DataFrame) -> Column:
-    """An array of ``FILTER_WORDS`` longs with a bit set for every repeated ``position``."""
-    repeated = keys.groupBy("n_bytes", "prefix_hash", "position").count().where("count > 1")
-    bits = repeated.select(F.shiftright("position", 6).alias("word"),
-                           F.expr("shiftleft(1L, int(position % 64))").alias("bit"))
-    words = bits.groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    every = keys.sparkSession.range(FILTER_WORDS).withColumnRenamed("id", "word")
-    dense = every.join(words, "word", "left").select("word", F.coalesce("bits", F.lit(0)).alias("bits"))
-    ordered = F.sort_array(F.collect_list(F.struct("word", "bits")))
-    return dense.agg(F.transform(ordered, lambda x: x["bits"]).alias("filter")).scalar()
-
-
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      digest_all: bool = False) -> DataFrame:
     """Group texts that are equal after lower-casing A-Z; the row with the largest id stays.
@@ -49,10 +38,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     text = ascii_lower(F.col(text_col))
     n_bytes = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
     prefix_hash = F.xxhash64(ascii_lower(F.substring(text_col, 1, PREFIX_CHARS)))
-    position = F.pmod(F.xxhash64(n_bytes, prefix_hash), F.lit(FILTER_WORDS * 64))
-    keys = docs.select(n_bytes.alias("n_bytes"), prefix_hash.alias("prefix_hash"), position.alias("position"))
-    bits = F.element_at(_repeated_filter(keys), (F.shiftright(position, 6) + 1).cast("int"))
-    may_repeat = F.getbit(bits, (position % 64).cast("int")) == 1
+    keys = docs.select(n_bytes.alias("n_bytes"), prefix_hash.alias("prefix_hash"))
+    repeated = keys.groupBy("n_bytes", "prefix_hash").count().where("count > 1")
+    repeated = repeated.select(F.xxhash64("n_bytes", "prefix_hash").alias("key"))
+    may_repeat = may_contain(filter_array(repeated, FILTER_WORDS).scalar(), F.xxhash64(n_bytes, prefix_hash), FILTER_WORDS)
     digest = F.sha2(text, 256)
     rows = stored_with_row_id(docs.select(
         F.col(id_col).alias("id"), n_bytes.alias("n_bytes"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopframe.llm import exact_dedup, source_mixing
+from shopframe.llm import decontamination, exact_dedup, ppm_scoring, simhash_dedup, source_mixing
 from shopframe.sources.tables import read_table
 
 
@@ -17,3 +17,26 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all ``documents`` to the default source weights takes from each."""
     return source_mixing.mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-copy group of all ``documents``."""
+    return simhash_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all ``documents`` that lie in passages shared with ``benchmark`` items."""
+    found = decontamination.find_contamination(read_table(spark, data_dir, "documents"),
+                                               read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items",
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def in_fold(doc_id: str, folds: int, fold: int = 2):
+    """Whether a row's id falls into one of ``folds`` repeatable parts of the table."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds == fold
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of all ``documents`` under a PPM model that has not seen a seventh of them."""
+    return ppm_scoring.score_texts(read_table(spark, data_dir, "documents"), in_fold("doc_id", 7))
