@@ -3,7 +3,7 @@
 Every string of ``STRING_BYTES`` bytes has one anchor: the 32-byte gram inside
 it with the smallest hash. Equal strings have equal anchors at the same place,
 so it is enough to compare the surroundings of equal anchors, and only one
-position in about 180 is an anchor.
+position in about 170 is an anchor.
 
 All surroundings of one anchor are suffix-sorted to the right of it and, read
 backwards, to the left. Neighbours in these orders share the longest stretches.
@@ -35,7 +35,7 @@ from shopframe.llm.suffix_sort import common_prefix, deep_shallow_sort
 
 STRING_BYTES = 400
 GRAM_BYTES = 32
-MAX_PERIOD = 8
+MAX_PERIOD = 32
 #: 64-bit words of the filter of repeated anchors: 2**19 words are 32 million bits in 4 MB.
 FILTER_WORDS = 1 << 19
 #: Texts are searched in pieces of up to this many bytes.
@@ -76,9 +76,11 @@ def find_anchors(texts: list[bytes], string_bytes: int = STRING_BYTES):
     for joined, parts in _pieces(texts, string_bytes):
         hashes = _gram_hashes(joined)
         grams = len(hashes) - MAX_PERIOD
-        periods = np.zeros(grams, np.int64)
+        periods, short = np.zeros(grams, np.int64), hashes.astype(np.uint32)
         for period in range(MAX_PERIOD, 0, -1):
-            periods[hashes[:grams] == hashes[period:period + grams]] = period
+            again = short[:grams] == short[period:period + grams]
+            if again.any():
+                periods[again] = period
         periodic = periods > 0
         # The order of choice: hash first, then the leftmost. Only grams whose following bytes count too are used.
         order = (hashes[:grams] >> np.uint64(_POSITION_BITS + 1)) << np.uint64(_POSITION_BITS)

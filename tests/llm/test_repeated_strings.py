@@ -10,7 +10,7 @@ import pytest
 from shopframe.llm.repeated_strings import remove_repeated_strings
 from shopframe.llm.suffix_sort import deep_shallow_sort
 
-SIZE = 100
+SIZE = 130
 
 
 def brute_force(texts: list[bytes]) -> list[tuple[int, int, bytes]]:
@@ -31,14 +31,14 @@ def made_up_texts() -> list[str | None]:
     random.seed(3)
     letters = "abcdefgh é\n"
     make = lambda n: "".join(random.choices(letters, k=n))
-    passage, other = make(260), make(110)
+    passage, other = make(260), make(140)
     texts = [make(random.randint(0, 900)) for _ in range(40)]
     texts += [make(random.randint(0, 50)) + passage[random.randint(0, 90):] + make(60) for _ in range(15)]
     texts += [make(30) + other + make(40) + passage + other, passage + passage[:150]]
     base = make(700)
     texts += [base[:i] + "X" + base[i + 1:] for i in range(20, 700, 67)] + [base, base, base]
-    texts += ["z" * n for n in (98, 99, 100)] + [make(20) + "=-" * n + make(20) for n in (48, 52, 56, 300)]
-    texts += [make(90) + "ab12cd34ef5" * 40, "q" * 101 + make(5), "", None, "one two"]
+    texts += ["z" * n for n in (129, 130, 131, 190)] + [make(20) + "=-" * n + make(20) for n in (64, 66, 80, 300)]
+    texts += [make(90) + "ab12cd34ef5" * 40, "q" * 131 + make(5), make(9) + "Is it. " * 30 + make(40), "Is it. " * 90, make(50) + "a line of some length, 40 bytes or more\n" * 9, "", None, "one two"]
     return texts
 
 
