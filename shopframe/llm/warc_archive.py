@@ -13,6 +13,7 @@ them. Readers go by the manifest.
 
 from __future__ import annotations
 
+import io
 import uuid
 from itertools import groupby
 
@@ -22,9 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopframe.functions.ranking import running_total_within
-from shopframe.llm.row_keys import ROW_KEY, with_row_key
-from shopframe.llm.text_columns import stored
-from shopframe.llm.warc_records import build_record, digest_hex, read_records
+from shopframe.llm.text_columns import stored, stored_with_row_id
+from shopframe.llm.warc_records import build_record, digest_hex, read_records, sha1_hex
 from shopframe.session import remove_own_folder
 
 #: Compressed bytes after which the next file begins.
@@ -33,56 +33,74 @@ FILE_BYTES = 32 << 20
 REVISIT_BYTES = 1000
 DATE = "1970-01-01T00:00:00Z"
 _MANIFEST = "name string, temporary string, records long, bytes long"
-_ORDER = ["url", "id", "digest", "copy"]
+#: What a revisit record takes up, for planning the files.
+REVISIT_RECORD_BYTES = 420
 
 
 def _storage(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder if "://" in folder else "file://" + folder.removeprefix("file:"))
 
 
-def _planned(rows: DataFrame) -> DataFrame:
-    """Per row: its record id, and that of the record it revisits, if any. Payloads go in as digests."""
-    # Rows that agree in everything are numbered, so that each gets a record id of its own.
-    narrow = rows.select("id", "url", *ROW_KEY, F.sha1("html").alias("digest"), F.octet_length("html").alias("n_bytes"))
-    narrow = narrow.withColumn("copy", F.row_number().over(
-        Window.partitionBy("id", "url", "digest").orderBy(*ROW_KEY)))
-    named = F.sha1(F.concat_ws("\n", *[F.coalesce(F.col(name).cast("string"), F.lit("\r")) for name in _ORDER]))
-    uuid_text = F.regexp_replace(named, "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*$", "$1-$2-5$3-8$4-$5")
-    narrow = stored(narrow.withColumn("record_id", uuid_text))
-    largest = F.max(F.struct("id", "record_id"))
-    shared = narrow.where(F.col("n_bytes") >= REVISIT_BYTES).groupBy("digest", "n_bytes").agg(
-        largest["record_id"].alias("response"), F.count(F.lit(1)).alias("times")).where("times > 1")
-    refers_to = F.when(F.col("response") != F.col("record_id"), F.col("response"))
-    return narrow.join(shared, ["digest", "n_bytes"], "left").select(
-        *ROW_KEY, "digest", "copy", "record_id", refers_to.alias("refers_to"))
-
-
-def _build(date: str):
+def _responses(date: str):
+    """Every page as a compressed response record, with what is needed to plan the files."""
+
     def build(batches):
         for batch in batches:
-            rows = zip(*(batch.column(name).to_pylist() for name in ("record_id", "id", "url", "html", "refers_to")))
-            records = [build_record(record, page, url, html.encode(), date, other) for record, page, url, html, other in rows]
-            kept = {name: batch.column(name) for name in ["record_id", *_ORDER]}
-            yield pa.RecordBatch.from_pydict(
-                {**kept, "size": pa.array(map(len, records), pa.int64()), "record": pa.array(records, pa.binary())})
+            rows = []
+            for page_id, url, html in zip(*(batch.column(name).to_pylist() for name in ("id", "url", "html"))):
+                payload = html.encode()
+                digest = sha1_hex(payload)
+                record_id = str(uuid.uuid5(uuid.NAMESPACE_URL, f"{page_id}\n{url}\n{digest}"))
+                record = build_record(record_id, page_id, url, date, digest, len(payload), payload)
+                rows.append((digest, len(payload), record_id, len(record), record))
+            digests, n_bytes, record_ids, sizes, records = map(list, zip(*rows)) if rows else [[]] * 5
+            yield pa.RecordBatch.from_pydict({
+                "id": batch.column("id"), "url": batch.column("url"), "digest": pa.array(digests, pa.string()),
+                "n_bytes": pa.array(n_bytes, pa.int64()), "record_id": pa.array(record_ids, pa.string()),
+                "size": pa.array(sizes, pa.int64()), "record": pa.array(records, pa.binary())})
 
     return build
 
 
-def _write_files(folder: str):
+def _planned(pages: DataFrame, file_bytes: int) -> DataFrame:
+    """Per row: its record id, the record it revisits, if any, and its file and place there."""
+    # Rows that agree in everything are numbered, so that each gets a record id of its own.
+    copy = F.row_number().over(Window.partitionBy("record_id").orderBy("row_id"))
+    other_id = F.concat(F.substring("record_id", 1, 24), F.substring(F.sha1(F.concat("record_id", F.col("copy"))), 1, 12))
+    named = stored(pages.withColumn("copy", copy).withColumn(
+        "own_id", F.when(F.col("copy") == 1, F.col("record_id")).otherwise(other_id)))
+    shared = named.where(F.col("n_bytes") >= REVISIT_BYTES).groupBy("digest", "n_bytes").agg(
+        F.max(F.struct("id", "own_id"))["own_id"].alias("response"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    planned = named.join(shared, ["digest", "n_bytes"], "left").withColumn(
+        "refers_to", F.when(F.col("response") != F.col("own_id"), F.col("response"))).withColumn(
+        "size", F.when(F.col("refers_to").isNull(), F.col("size")).otherwise(REVISIT_RECORD_BYTES))
+    order = [F.asc(name) for name in ("url", "id", "digest", "own_id")]
+    placed = running_total_within(planned.drop("response", "times"), order, "size", name="through")
+    return placed.withColumn("file", F.floor((F.col("through") - F.col("size")) / file_bytes))
+
+
+def _final_record(row: dict, date: str) -> bytes:
+    """The prepared response record, or one built anew for a revisit or a repeated row."""
+    if row["refers_to"] is None and row["copy"] == 1:
+        return row["record"]
+    payload = b"" if row["refers_to"] else next(read_records(io.BytesIO(row["record"])))[2]
+    return build_record(row["own_id"], row["id"], row["url"], date, row["digest"], row["n_bytes"], payload, row["refers_to"])
+
+
+def _write_files(folder: str, date: str):
     """Write the records of each file, which arrive together and in order, under a temporary name."""
 
     def write(batches):
         storage, path = _storage(folder)
-        rows = ((number, record) for batch in batches
-                for number, record in zip(batch.column("file").to_pylist(), batch.column("record")))
-        for number, records in groupby(rows, key=lambda row: row[0]):
+        rows = (row for batch in batches for start in range(0, batch.num_rows, 256)
+                for row in batch.slice(start, 256).to_pylist())
+        for number, members in groupby(rows, key=lambda row: row["file"]):
             name, temporary = f"pages-{number:08d}.warc.gz", f"_temporary/{uuid.uuid4().hex}"
             count = size = 0
             with storage.open_output_stream(f"{path}/{temporary}") as file:
-                for _, record in records:
-                    file.write(record.as_buffer())
-                    count, size = count + 1, size + len(record.as_buffer())
+                for row in members:
+                    size += file.write(_final_record(row, date))
+                    count += 1
             yield pa.RecordBatch.from_pydict({"name": [name], "temporary": [temporary], "records": [count], "bytes": [size]})
 
     return write
@@ -111,17 +129,19 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     replaced by ``about:blank``. Other columns are ignored; an empty table
     gives an empty manifest.
     """
-    rows = with_row_key(pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"),
-                                     F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html")))
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"),
+                        F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html"))
     kind = rows.schema["id"].dataType.simpleString()
-    records = stored(rows.join(_planned(rows), ROW_KEY).drop(*ROW_KEY).mapInArrow(
-        _build(date), f"record_id string, url string, id {kind}, digest string, copy int, size long, record binary"))
-    sizes = running_total_within(records.drop("record"), [F.asc(name) for name in _ORDER], "size", name="through")
-    files = sizes.select("record_id", "through", F.floor((F.col("through") - F.col("size")) / file_bytes).alias("file"))
-    _storage(folder)[0].create_dir(f"{_storage(folder)[1]}/_temporary", recursive=True)
-    written = stored(records.select("record_id", "record").join(files, "record_id").repartition("file")
-                     .sortWithinPartitions("file", "through").select("file", "record")
-                     .mapInArrow(_write_files(folder), _MANIFEST))
+    responses = stored_with_row_id(rows.mapInArrow(
+        _responses(date), f"id {kind}, url string, digest string, n_bytes long, record_id string, size long, record binary"))
+    plan = _planned(responses.drop("record"), file_bytes)
+    # Payloads of revisits stay behind.
+    records = plan.join(responses.select("row_id", "record").hint("merge"), "row_id").withColumn(
+        "record", F.when(F.col("refers_to").isNull(), F.col("record")))
+    storage, path = _storage(folder)
+    storage.create_dir(f"{path}/_temporary", recursive=True)
+    written = stored(records.repartition("file").sortWithinPartitions("file", "through").mapInArrow(
+        _write_files(folder, date), _MANIFEST))
     written.mapInArrow(_rename(folder), _MANIFEST).drop("temporary").write.parquet(f"{folder}/manifest")
     remove_own_folder(pages.sparkSession, f"{folder}/_temporary")
 
@@ -157,4 +177,4 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], arrow_schema)
 
     files = spark.read.parquet(f"{folder}/manifest").select("name")
-    return files.repartition("name").mapInArrow(read, schema)
+    return files.repartition(max(1, files.count())).mapInArrow(read, schema)  # one task per file

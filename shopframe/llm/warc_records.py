@@ -13,21 +13,34 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PRINTABLE = "".join(map(chr, range(33, 127)))
 
 
-def _digest(data: bytes) -> str:
-    return "sha1:" + base64.b32encode(hashlib.sha1(data, usedforsecurity=False).digest()).decode()
+def sha1_hex(data: bytes) -> str:
+    return hashlib.sha1(data, usedforsecurity=False).hexdigest()
 
 
-def build_record(record_id: str, page_id, url: str | None, payload: bytes, date: str, refers_to: str | None) -> bytes:
-    """One gzip member holding a ``response`` record, or a ``revisit`` without payload if it refers to another record."""
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    block = http if refers_to else http + payload
+def _label(hex_digest: str) -> str:
+    return "sha1:" + base64.b32encode(bytes.fromhex(hex_digest)).decode()
+
+
+def digest_hex(label: str) -> str:
+    """The bare lower-case hex form of a labelled base-32 digest."""
+    return base64.b32decode(label.removeprefix("sha1:")).hex()
+
+
+def build_record(record_id: str, page_id, url: str | None, date: str, digest: str, n_bytes: int,
+                 payload: bytes = b"", refers_to: str | None = None) -> bytes:
+    """One gzip member holding a ``response`` record, or a ``revisit`` without payload if it refers to another record.
+
+    ``digest`` and ``n_bytes`` are those of the full payload in both cases.
+    """
+    block = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {n_bytes}\r\n\r\n".encode()
+             + payload)
     headers = {
         "WARC-Type": "revisit" if refers_to else "response",
         "WARC-Record-ID": f"<urn:uuid:{record_id}>",
         "WARC-Date": date,
         "WARC-Target-URI": quote(url or "about:blank", safe=_PRINTABLE),
-        "WARC-Payload-Digest": _digest(payload),
-        "WARC-Block-Digest": _digest(block),
+        "WARC-Payload-Digest": _label(digest),
+        "WARC-Block-Digest": _label(sha1_hex(block)),
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }
@@ -52,13 +65,8 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], dict[str, s
                 raise ValueError(f"not a WARC record: {version[:40]!r}")
             headers = _header_block(archive)
             block = archive.read(int(headers["content-length"]))
-            if archive.read(4) != b"\r\n\r\n" or _digest(block) != headers["warc-block-digest"]:
+            if archive.read(4) != b"\r\n\r\n" or _label(sha1_hex(block)) != headers["warc-block-digest"]:
                 raise ValueError(f"damaged record {headers['warc-record-id']}")
             head, _, payload = block.partition(b"\r\n\r\n")
             http = dict(line.lower().split(": ", 1) for line in head.decode().split("\r\n")[1:])
             yield headers, http, payload
-
-
-def digest_hex(label: str) -> str:
-    """The bare lower-case hex form of a labelled base-32 digest."""
-    return base64.b32decode(label.removeprefix("sha1:")).hex()
