@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.llm.bit_filter import LocalFilter
@@ -46,25 +46,24 @@ def _fingerprints(words: np.ndarray, length: int) -> np.ndarray:
 
 def _benchmark_windows(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every window of every item: the item id, length, fingerprint and 128-bit hash."""
+    names = ["item_id", "length", "fingerprint", "hash_a", "hash_b"]
 
     def windows(batches):
         for batch in batches:
-            ids = batch.column(0)
-            texts = [t.as_py() or b"" for t in batch.column(1).cast(pa.large_binary())]
-            for i, text in enumerate(texts):
-                found = HashedWords([text], WORD_BYTES)
+            for i, text in enumerate(batch.column(1).cast(pa.large_binary())):
+                found = HashedWords([text.as_py() or b""], WORD_BYTES)
                 length = min(WINDOW_WORDS, len(found.start))
-                if not length:
-                    continue
-                a, b = (found.hashes(seed) for seed in _SEEDS)
-                prints = _fingerprints(a, length)
-                columns = [pa.array([ids[i].as_py()] * len(prints), ids.type), pa.array([length] * len(prints), pa.int32()),
-                           *(pa.array(x.view(np.int64)) for x in (prints, window_hashes(a, length), window_hashes(b, length)))]
-                yield pa.RecordBatch.from_arrays(columns, ["item_id", "length", "fingerprint", "hash_a", "hash_b"])
+                if length:
+                    a, b = (found.hashes(seed) for seed in _SEEDS)
+                    hashes = [_fingerprints(a, length), window_hashes(a, length), window_hashes(b, length)]
+                    item_id = batch.column(0).take(pa.array([i] * len(hashes[0]), pa.int64()))
+                    columns = [item_id, np.full(len(item_id), length, np.int32), *(h.view(np.int64) for h in hashes)]
+                    yield pa.RecordBatch.from_pydict(dict(zip(names, columns)))
 
     rows = items.select(F.col(id_col).alias("item_id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["item_id"].dataType.simpleString()
-    return rows.mapInArrow(windows, f"item_id {kind}, length int, fingerprint long, hash_a long, hash_b long").distinct()
+    schema = f"item_id {kind}, length int, fingerprint long, hash_a long, hash_b long"
+    return rows.mapInArrow(windows, schema).distinct()
 
 
 def _candidates(lengths: list[int], prints: LocalFilter, whole: LocalFilter):
@@ -96,7 +95,8 @@ def _candidates(lengths: list[int], prints: LocalFilter, whole: LocalFilter):
         values = pa.StructArray.from_arrays(
             [pa.array((at - found.first[owner]).astype(np.int32)), pa.array(length[order].astype(np.int32)),
              *(pa.array(x[order]) for x in (fingerprint, hash_a, hash_b))], fields=list(hit_type))
-        return np.diff(found.first), pa.ListArray.from_arrays(pa.array(np.searchsorted(at, found.first).astype(np.int32)), values)
+        offsets = np.searchsorted(at, found.first).astype(np.int32)
+        return np.diff(found.first), pa.ListArray.from_arrays(pa.array(offsets), values)
 
     def per_batch(batches):
         for batch in batches:
@@ -105,7 +105,7 @@ def _candidates(lengths: list[int], prints: LocalFilter, whole: LocalFilter):
                 counts, hits = search(texts)
                 ids = batch.column(0).slice(done, len(texts))
                 done += len(texts)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(counts.astype(np.int64)), hits], ["id", "n_words", "hits"])
+                yield pa.RecordBatch.from_pydict({"id": ids, "n_words": counts.astype(np.int64), "hits": hits})
 
     return per_batch
 
@@ -148,10 +148,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
                                                 F.count(F.lit(1)).alias("n_items"))
     spans = hits.join(windows.select(keys).distinct(), keys, "left_semi").groupBy("row_id").agg(
         F.sort_array(F.collect_set(F.struct("position", "length"))).alias("spans"))
-    covered = F.aggregate("spans", F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("words")), lambda done, span: F.struct(
-        F.greatest(done["end"], span["position"] + span["length"]).alias("end"),
-        (done["words"] + F.greatest(F.lit(0), span["position"] + span["length"]
-                                    - F.greatest(done["end"], span["position"]))).alias("words")))
+
+    def cover(done: Column, span: Column) -> Column:
+        stop = span["position"] + span["length"]
+        new = F.greatest(F.lit(0), stop - F.greatest(done["end"], span["position"]))
+        return F.struct(F.greatest(done["end"], stop).alias("end"), (done["words"] + new).alias("words"))
+
+    covered = F.aggregate("spans", F.struct(F.lit(0).alias("end"), F.lit(0).alias("words")), cover)
     counted = spans.select("row_id", covered["words"].alias("n_hit"))
     joined = found.drop("hits").join(counted, "row_id", "left").join(item_lists, "row_id", "left")
     return joined.select(
