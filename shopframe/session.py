@@ -62,9 +62,19 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return "/".join([checkpoint_root(spark), "shopframe", *names])
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def list_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths that match a glob pattern, on whatever storage it names; empty if there are none."""
+    file_system, hadoop_path = _file_system(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run (never a path it was given)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)
+    file_system, hadoop_path = _file_system(spark, path)
+    file_system.delete(hadoop_path, True)

@@ -56,7 +56,7 @@ def streaming_catalogue_clean(spark: SparkSession, landing_dir: str, state_dir:
     hist_path, cand_path = f"{state_dir}/rating_histogram", f"{state_dir}/candidates"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = _typed(batch)
+        records = _typed(batch).persist()
         write_batch_partition(records.where(F.col("rating").isNotNull()).groupBy("rating").agg(
             F.count(F.lit(1)).alias("n")), hist_path, batch_id)
         eligible = records.where(F.col("title").isNotNull() & F.col("initial_price").isNotNull()
@@ -69,6 +69,7 @@ def streaming_catalogue_clean(spark: SparkSession, landing_dir: str, state_dir:
         write_batch_partition(firsts.select("file_name", "record_no", "product_id", "title", "rating",
                                             "ratings_count", "initial_price", "category", "kind"),
                               cand_path, batch_id)
+        records.unpersist()
 
     run_available(export_stream(spark, landing_dir, files_per_batch), f"{state_dir}/checkpoint", handle)
 

@@ -8,7 +8,7 @@ the saved progress.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,44 +18,49 @@ from shopframe.functions.measures import rounded
 from shopframe.functions.text import non_empty
 from shopframe.operators import sales_audits as audits
 from shopframe.sources.tables import ORDER_LINES_SCHEMA
-from shopframe.streaming.runner import order_line_stream, read_partials, run_available, write_batch_partition
+from shopframe.streaming.runner import (MergedTable, order_line_stream, read_partials, run_available,
+                                        write_batch_partition)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    condition = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys])
-    return left.join(renamed, condition, how).drop(*[f"_r_{k}" for k in keys])
+#: Key ranges that customer tables are kept in.
+CUSTOMER_PARTS = 64
+
+
+def _summed(keys: list[str], *sums: str) -> Callable[[DataFrame], DataFrame]:
+    """Merge rows of the same ``keys`` by adding up the ``sums`` columns."""
+    return lambda rows: rows.groupBy("part", *keys).agg(*[F.sum(c).alias(c) for c in sums])
 
 
 def streaming_monthly_trend(spark: SparkSession, landing_dir: str, state_dir: str,
                             files_per_batch: int = 100) -> DataFrame:
     """Monthly sales, profit and distinct orders, kept current as lines (late ones included) arrive.
 
-    Each batch writes its exact per-month sums and its distinct (month, order)
-    pairs; the report adds the sums and counts distinct pairs over all
-    batches, so late lines update their month and batch boundaries do not
+    A batch updates only the months it has lines of: their sums, and their
+    distinct orders. Late lines update their month, and batch boundaries do not
     matter.
     """
-    sums_path, pairs_path = f"{state_dir}/month_sums", f"{state_dir}/month_orders"
+    sums = MergedTable(spark, f"{state_dir}/month_sums",
+                       "order_month string, sales decimal(28,4), profit decimal(28,4)")
+    orders = MergedTable(spark, f"{state_dir}/month_orders", "order_month string, order_id string")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        months = batch.withColumn("order_month", month_of(parse_order_date("order_date")))
-        write_batch_partition(months.groupBy("order_month").agg(
-            F.sum("sales").alias("sales"), F.sum("profit").alias("profit")), sums_path, batch_id)
-        write_batch_partition(months.where(F.col("order_id").isNotNull()).select(
-            "order_month", "order_id").distinct(), pairs_path, batch_id)
+        month = month_of(parse_order_date("order_date"))
+        lines = batch.select(month.alias("order_month"), F.coalesce(month, F.lit("none")).alias("part"),
+                             "order_id", "sales", "profit").persist()
+        merge = _summed(["order_month"], "sales", "profit")
+        sums.update(merge(lines), batch_id, merge)
+        orders.update(lines.where(F.col("order_id").isNotNull()).select("order_month", "order_id", "part"),
+                      batch_id, DataFrame.distinct)
+        lines.unpersist()
 
     run_available(order_line_stream(spark, landing_dir, files_per_batch), f"{state_dir}/checkpoint", handle)
-    sums = read_partials(spark, sums_path, "order_month string, sales decimal(28,4), profit decimal(28,4)")
-    pairs = read_partials(spark, pairs_path, "order_month string, order_id string")
-    totals = sums.groupBy("order_month").agg(rounded(F.sum("sales")).alias("total_sales"),
-                                             rounded(F.sum("profit")).alias("total_profit"))
-    orders = pairs.groupBy("order_month").agg(F.count_distinct("order_id").alias("unique_orders"))
-    joined = _null_safe_join(totals, orders, ["order_month"])
-    months = joined.select("order_month", "total_sales", "total_profit",
-                           F.coalesce("unique_orders", F.lit(0)).cast("bigint").alias("unique_orders"))
-    return _publish(spark, months, f"{state_dir}/months").orderBy(F.asc_nulls_first("order_month"))
+    counts = orders.read().groupBy(F.col("order_month").alias("month")).agg(F.count(F.lit(1)).alias("unique_orders"))
+    months = sums.read()
+    joined = months.join(counts, months["order_month"].eqNullSafe(counts["month"]), "left")
+    return joined.select("order_month", rounded(F.col("sales")).alias("total_sales"),
+                         rounded(F.col("profit")).alias("total_profit"),
+                         F.coalesce("unique_orders", F.lit(0)).cast("bigint").alias("unique_orders")).orderBy(
+        F.asc_nulls_first("order_month"))
 
 
 def streaming_region_totals(spark: SparkSession, landing_dir: str, state_dir: str,
@@ -128,39 +133,34 @@ def streaming_customer_spend(spark: SparkSession, landing_dir: str, state_dir: s
                              files_per_batch: int = 100) -> DataFrame:
     """Total spend, distinct orders and lines per customer account, kept current as lines arrive.
 
-    Each batch appends its exact partial sums and distinct (customer, order)
-    pairs; after the run the partials are merged into the customer table
-    ``<state_dir>/customers``, one row per customer.
+    The customer table ``<state_dir>/customers`` holds one row per customer.
+    A batch updates its customers there: it adds its sums and the number of
+    orders not seen before. Customers are kept in ``CUSTOMER_PARTS`` key ranges;
+    ranges without lines in the batch stay untouched.
     """
-    sums_path, pairs_path = f"{state_dir}/customer_sums", f"{state_dir}/customer_orders"
+    customers = MergedTable(spark, f"{state_dir}/customers",
+                            "customer_id string, sales decimal(28,4), orders bigint, lines bigint")
+    orders = MergedTable(spark, f"{state_dir}/customer_orders", "customer_id string, order_id string, first_batch bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        known = batch.where(non_empty("customer_id"))
-        write_batch_partition(known.groupBy("customer_id").agg(
-            F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("lines")), sums_path, batch_id)
-        write_batch_partition(known.where(F.col("order_id").isNotNull()).select(
-            "customer_id", "order_id").distinct(), pairs_path, batch_id)
+        lines = batch.where(non_empty("customer_id")).select(
+            "customer_id", "order_id", "sales",
+            F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_PARTS)).cast("string").alias("part")).persist()
+        pairs = lines.where(F.col("order_id").isNotNull()).select(
+            "customer_id", "order_id", F.lit(batch_id).cast("bigint").alias("first_batch"), "part")
+        orders.update(pairs, batch_id, lambda rows: rows.groupBy("part", "customer_id", "order_id").agg(
+            F.min("first_batch").alias("first_batch")))
+        new_orders = orders.read_parts(pairs).where(F.col("first_batch") == batch_id).select(
+            "customer_id", F.lit(None).cast("decimal(18,4)").alias("sales"), F.lit(1).alias("orders"),
+            F.lit(0).alias("lines"), "part")
+        bought = lines.select("customer_id", "sales", F.lit(0).alias("orders"), F.lit(1).alias("lines"), "part")
+        merge = _summed(["customer_id"], "sales", "orders", "lines")
+        customers.update(merge(bought.unionByName(new_orders)), batch_id, merge)
+        lines.unpersist()
 
     run_available(order_line_stream(spark, landing_dir, files_per_batch), f"{state_dir}/checkpoint", handle)
-    sums = read_partials(spark, sums_path, "customer_id string, sales decimal(28,4), lines bigint")
-    pairs = read_partials(spark, pairs_path, "customer_id string, order_id string")
-    totals = sums.groupBy("customer_id").agg(rounded(F.sum("sales")).alias("total_spend"),
-                                             F.sum("lines").cast("bigint").alias("line_count"))
-    orders = pairs.groupBy("customer_id").agg(F.count_distinct("order_id").alias("total_orders"))
-    joined = totals.join(orders, "customer_id", "left")
-    customers = joined.select("customer_id", "total_spend",
-                              F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"), "line_count")
-    return _publish(spark, customers, f"{state_dir}/customers")
-
-
-def _publish(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
-    """Write the merged report as this job's sink table (one row per key) and return it as stored.
-
-    The per-batch partials stay the source of truth, so a run that stops while
-    writing leaves them intact and the next run rewrites the table.
-    """
-    table.write.mode("overwrite").parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return customers.read().select("customer_id", rounded(F.col("sales")).alias("total_spend"),
+                                   F.col("orders").alias("total_orders"), F.col("lines").alias("line_count"))
 
 
 def streaming_late_line_report(spark: SparkSession, landing_dir: str, state_dir: str, max_days: int = 7,
@@ -168,66 +168,65 @@ def streaming_late_line_report(spark: SparkSession, landing_dir: str, state_dir:
     """Daily on-time sales by order date; lines arriving more than ``max_days`` late are only counted.
 
     Whether a line is on time depends only on its own order date and arrival
-    time. Each batch also records the latest arrival date it saw: a day's
-    totals are closed (see :func:`closed_order_dates`) once that passes the
-    day plus ``max_days``.
+    time. Once the latest arrival lies more than ``max_days`` after a day, no
+    further on-time line is due: its totals are closed, that is written once to
+    ``<state_dir>/closed_days`` and read from there later on. Should a file with
+    on-time lines for a closed day still land, they are added on top.
     """
-    path, progress = f"{state_dir}/daily", f"{state_dir}/progress"
+    path, closed_path = f"{state_dir}/daily", f"{state_dir}/closed_days"
+    totals = "order_date date, on_time_lines bigint, on_time_sales decimal(28,4), late_lines bigint"
+    names = ["on_time_lines", "on_time_sales", "late_lines"]
+
+    def daily() -> DataFrame:
+        """Closed totals, and what batches have written about each day since it was closed."""
+        closed = read_partials(spark, closed_path, totals)
+        through = closed.select(F.col("order_date").alias("day"), F.col("batch_id").alias("through"))
+        since = read_partials(spark, path, totals).join(through, F.col("order_date") == F.col("day"), "left").where(
+            F.col("through").isNull() | (F.col("batch_id") > F.col("through")))
+        return closed.select("order_date", *names).unionByName(since.select("order_date", *names))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        day = parse_order_date("order_date")
-        dated = batch.select(day.alias("order_date"), utc_date("ingested_at").alias("arrival"), "sales").where(
-            F.col("order_date").isNotNull())
+        dated = batch.select(parse_order_date("order_date").alias("order_date"),
+                             utc_date("ingested_at").alias("arrival"), "sales").persist()
         on_time = F.datediff("arrival", "order_date") <= max_days
-        daily = dated.groupBy("order_date").agg(
-            F.count_if(on_time).alias("on_time_lines"),
-            F.sum(F.when(on_time, F.col("sales"))).alias("on_time_sales"),
-            F.count_if(~on_time).alias("late_lines"))
-        write_batch_partition(daily, path, batch_id)
-        write_batch_partition(batch.agg(utc_date(F.max("ingested_at")).alias("latest_arrival")), progress, batch_id)
+        write_batch_partition(dated.where(F.col("order_date").isNotNull()).groupBy("order_date").agg(
+            F.count_if(on_time).alias("on_time_lines"), F.sum(F.when(on_time, F.col("sales"))).alias("on_time_sales"),
+            F.count_if(~on_time).alias("late_lines")), path, batch_id)
+        latest = dated.agg(F.max("arrival")).first()[0]
+        dated.unpersist()
+        # A repeated batch closes the same days again, from the same partial totals.
+        closed_before = read_partials(spark, closed_path, totals).where(F.col("batch_id") < batch_id)
+        due = read_partials(spark, path, totals).where(
+            (F.col("batch_id") <= batch_id) & (F.date_add("order_date", max_days) < F.lit(latest)))
+        write_batch_partition(due.join(closed_before, "order_date", "left_anti").groupBy("order_date").agg(
+            *[F.sum(c).cast(due.schema[c].dataType).alias(c) for c in names]), closed_path, batch_id)
 
     run_available(order_line_stream(spark, landing_dir, files_per_batch), f"{state_dir}/checkpoint", handle)
-    partials = read_partials(spark, path, "order_date date, on_time_lines bigint, on_time_sales decimal(28,4), "
-                                          "late_lines bigint")
-    return partials.groupBy("order_date").agg(
-        F.sum("on_time_lines").cast("bigint").alias("on_time_lines"),
-        rounded(F.sum("on_time_sales")).alias("on_time_sales"),
-        F.sum("late_lines").cast("bigint").alias("late_lines")).orderBy("order_date")
+    return daily().groupBy("order_date").agg(
+        F.sum("on_time_lines").alias("on_time_lines"), rounded(F.sum("on_time_sales")).alias("on_time_sales"),
+        F.sum("late_lines").alias("late_lines")).orderBy("order_date")
 
 
-def closed_order_dates(spark: SparkSession, state_dir: str, max_days: int = 7) -> DataFrame:
-    """Order dates whose on-time totals can no longer change, given the arrivals seen so far."""
-    progress = read_partials(spark, f"{state_dir}/progress", "latest_arrival date")
-    latest = progress.select(F.max("latest_arrival")).scalar()
-    daily = read_partials(spark, f"{state_dir}/daily", "order_date date, on_time_lines bigint, "
-                                                       "on_time_sales decimal(28,4), late_lines bigint")
-    return daily.select("order_date").distinct().where(F.date_add("order_date", max_days) < latest)
+def closed_order_dates(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Order dates whose totals :func:`streaming_late_line_report` has closed."""
+    return read_partials(spark, f"{state_dir}/closed_days", "order_date date").select("order_date")
 
 
 def incremental_order_lines_load(spark: SparkSession, landing_dir: str, state_dir: str,
                                  files_per_batch: int = 100) -> DataFrame:
-    """Append each newly delivered line once to the target table, keeping its first arrival.
+    """Keep each delivered line once in the target table, with its earliest arrival.
 
-    A batch first collapses its own copies (earliest ingested_at), then keeps
-    only lines not already in the target (null-safe match on all fifteen line
-    columns, with a hash of them as the join key), and writes them as its own
-    partition. Lines arrive in ingested_at order, so the first stored copy is
-    the earliest.
+    Copies of a line share their order date, so the target is kept in parts by
+    order month, and a batch reads and writes only the months of its lines.
+    The earliest arrival wins in whatever order copies land.
     """
-    target = f"{state_dir}/order_lines"
     columns = audits.LINE_COLUMNS
-    schema = ORDER_LINES_SCHEMA + ", line_key bigint"
+    target = MergedTable(spark, f"{state_dir}/order_lines", ORDER_LINES_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.groupBy(*columns).agg(F.min("ingested_at").alias("ingested_at")).withColumn(
-            "line_key", F.xxhash64(*columns))
-        stored = read_partials(spark, target, schema).where(F.col("batch_id") != batch_id).select(
-            *[F.col(c).alias(f"_t_{c}") for c in columns + ["line_key"]])
-        condition = lines["line_key"] == stored["_t_line_key"]
-        for c in columns:
-            condition = condition & lines[c].eqNullSafe(stored[f"_t_{c}"])
-        fresh = lines.join(stored, condition, "left_anti")
-        write_batch_partition(fresh, target, batch_id)
+        month = F.coalesce(month_of(parse_order_date("order_date")), F.lit("none"))
+        target.update(batch.withColumn("part", month), batch_id, lambda rows: rows.groupBy("part", *columns).agg(
+            F.min("ingested_at").alias("ingested_at")))
 
     run_available(order_line_stream(spark, landing_dir, files_per_batch), f"{state_dir}/checkpoint", handle)
-    return read_partials(spark, target, schema).select(*columns, "ingested_at")
+    return target.read().select(*columns, "ingested_at")

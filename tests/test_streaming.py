@@ -33,10 +33,11 @@ def run_with_restart(spark, work_dir, arrivals, job):
     lines, quarters = arrivals
     root = tempfile.mkdtemp(prefix="stream-", dir=work_dir.replace("file:", ""))
     half = len(quarters) // 2
+    state = f"file://{root}/state"
     land_by_quarter(lines, f"{root}/landing", quarters[:half])
-    job(spark, f"{root}/landing", f"{root}/state", files_per_batch=3)
+    job(spark, f"{root}/landing", state, files_per_batch=3)
     land_by_quarter(lines, f"{root}/landing", quarters[half:])
-    return job(spark, f"{root}/landing", f"{root}/state", files_per_batch=2)
+    return job(spark, f"{root}/landing", state, files_per_batch=2)
 
 
 def rows(df):
@@ -63,6 +64,7 @@ def test_quality_counts_stream(spark, work_dir, arrivals):
     assert total == arrivals[0].count()
     incomplete = lines.where(F.col("reject_reason").isNotNull() & ~F.col("reject_reason").startswith("nonpositive"))
     assert sum(r.incomplete_lines for r in got.collect()) == incomplete.count()
+    assert sum(r.invalid_lines for r in got.collect()) == lines.where("sales <= 0 or quantity <= 0").count()
 
 
 def test_high_value_lines_stream(spark, work_dir, arrivals):
@@ -78,25 +80,48 @@ def test_customer_spend_stream(spark, work_dir, arrivals):
     assert_same_rows(rows(got), rows(summary))
 
 
+def late_lines_by_day(lines):
+    day, arrival = sales_reports.parse_order_date("order_date"), F.to_date("ingested_at")
+    on_time = F.datediff(arrival, day) <= 7
+    return lines.groupBy(day.alias("order_date")).agg(
+        F.count_if(on_time), F.round(F.sum(F.when(on_time, F.col("sales"))), 2).cast("double"),
+        F.count_if(~on_time)).where("order_date is not null").orderBy("order_date")
+
+
 def test_late_line_report_stream(spark, work_dir, arrivals):
     got = run_with_restart(spark, work_dir, arrivals, order_streams.streaming_late_line_report)
-    lines = arrivals[0]
-    dated = lines.where(sales_reports.parse_order_date("order_date").isNotNull())
-    assert sum(r.on_time_lines + r.late_lines for r in got.collect()) == dated.count()
+    assert rows(got) == rows(late_lines_by_day(arrivals[0]))
 
 
-def test_closed_days_follow_latest_arrival(spark, work_dir, arrivals):
+def test_days_are_closed_once(spark, work_dir, arrivals):
     lines, quarters = arrivals
     root = tempfile.mkdtemp(prefix="stream-", dir=work_dir.replace("file:", ""))
-    land_by_quarter(lines, f"{root}/landing", quarters[:4])
-    order_streams.streaming_late_line_report(spark, f"{root}/landing", f"{root}/state")
-    latest = lines.where(F.date_format("ingested_at", "yyyy-Q").isin(quarters[:4])).select(
-        F.to_date(F.max("ingested_at"))).first()[0]
-    closed = {r.order_date for r in order_streams.closed_order_dates(spark, f"{root}/state").collect()}
-    assert closed and all((latest - d).days > 7 for d in closed)
-    report = order_streams.streaming_late_line_report(spark, f"{root}/landing", f"{root}/state")
-    open_days = {r.order_date for r in report.collect()} - closed
-    assert all((latest - d).days <= 7 for d in open_days)
+    closed = []
+    for part in (quarters[:4], quarters[4:6]):
+        land_by_quarter(lines, f"{root}/landing", part)
+        order_streams.streaming_late_line_report(spark, f"{root}/landing", f"{root}/state")
+        closed.append([r.order_date for r in order_streams.closed_order_dates(spark, f"{root}/state").collect()])
+    seen = lines.where(F.date_format("ingested_at", "yyyy-Q").isin(quarters[:6]))
+    latest = seen.select(F.to_date(F.max("ingested_at"))).first()[0]
+    due = {r.order_date for r in late_lines_by_day(seen).collect() if (latest - r.order_date).days > 7}
+    assert set(closed[0]) < set(closed[1]) == due and len(closed[1]) == len(due)
+    # An on-time line for a closed day that lands late is still counted.
+    late = lines.where(F.date_format("ingested_at", "yyyy-Q") == quarters[0]).limit(50)
+    late.write.parquet(f"{root}/landing/q=again")
+    got = order_streams.streaming_late_line_report(spark, f"{root}/landing", f"{root}/state")
+    written = spark.read.parquet(f"{root}/landing").drop("q")
+    assert rows(got) == rows(late_lines_by_day(written))
+
+
+def test_earlier_copy_that_lands_later_wins(spark, work_dir, arrivals):
+    lines = arrivals[0].limit(40)
+    root = tempfile.mkdtemp(prefix="stream-", dir=work_dir.replace("file:", ""))
+    for name, days in (("a", 0), ("b", 30), ("c", -30)):
+        moved = lines.withColumn("ingested_at", F.col("ingested_at") + F.make_interval(days=F.lit(days)))
+        moved.write.parquet(f"{root}/landing/part={name}")
+        got = order_streams.incremental_order_lines_load(spark, f"{root}/landing", f"{root}/state")
+    want = sales_audits.redelivered_line_dedup(moved)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_incremental_load_stream(spark, work_dir, arrivals):
