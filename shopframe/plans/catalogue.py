@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopframe.functions.stats import exact_median
@@ -179,21 +181,29 @@ def _exported_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, li
     return spark.read.parquet(table), [unpacked, table]
 
 
+def _from_exports(spark: SparkSession, data_dir: str, read: Callable[[str], DataFrame]) -> DataFrame:
+    """The result of ``read`` over the unpacked exports, which are removed once it is checkpointed."""
+    folder = _unpacked_exports(spark, data_dir)
+    result = read(folder).checkpoint(eager=True)
+    remove_own_folder(spark, folder)
+    return result
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue exports as a typed table, one row per record."""
-    return exports.scan_exports(spark, _unpacked_exports(spark, data_dir))
+    return _from_exports(spark, data_dir, lambda folder: exports.scan_exports(spark, folder))
 
 
 def listing_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export records with the wrong field count or a present numeric field that is not a number."""
-    raw = exports.read_raw_records(spark, _unpacked_exports(spark, data_dir))
-    return exports.parse_errors(raw)
+    return _from_exports(spark, data_dir, lambda folder: exports.parse_errors(exports.read_raw_records(spark, folder)))
 
 
 def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: records, missing-value fields, CRLF line ends, byte-order mark and bytes."""
-    raw = exports.read_raw_records(spark, _unpacked_exports(spark, data_dir))
-    return exports.export_file_summary(listing_files(spark, data_dir), raw)
+    files = listing_files(spark, data_dir)
+    return _from_exports(spark, data_dir, lambda folder: exports.export_file_summary(
+        files, exports.read_raw_records(spark, folder)))
 
 
 def clean_product_catalogue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -11,19 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
-
-WRITE_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "quoteAll": "false",
-}
+from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 READ_OPTIONS = {
     "header": "true",
@@ -34,32 +22,53 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    # Stands for an unquoted empty field, so that a quoted one can be read as empty text.
+    "nullValue": "\u0001",
+    "emptyValue": "",
 }
 
 
 def plain_decimal_text(c: Column) -> Column:
-    """A double as plain decimal text (no exponent); NaN and null become null."""
+    """A double as plain decimal text (no exponent) with all its digits; NaN and null become null."""
     value = F.nanvl(c.cast("double"), F.lit(None).cast("double"))
-    magnitude = F.abs(value)
-    exponent_form = (magnitude >= F.lit(1e7)) | ((magnitude < F.lit(1e-3)) & (magnitude > F.lit(0.0)))
-    wide = F.regexp_replace(value.cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
-    return F.when(exponent_form, wide).otherwise(value.cast("string"))
-
-
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
+    text = value.cast("string")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(text, "E", 1), "[-.]", ""), "0+$", "")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(digits, exponent + 1, "0")
+    fraction = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.when(fraction == "", whole).otherwise(F.concat(whole, F.lit("."), fraction))
+    plain = F.concat(F.when(value < 0, "-").otherwise(""), F.when(exponent < 0, small).otherwise(large))
+    return F.when(text.contains("E"), plain).otherwise(text)
+
+
+def _field_text(field: StructField) -> Column:
+    """A value as it stands in the file: null as nothing, text quoted where it must or would lose its edge spaces."""
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (DoubleType, FloatType)):
+        value = plain_decimal_text(value)
+    text = value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike(r'[",\r\n]|^\s|\s$|^$'), quoted).otherwise(text), F.lit(""))
+
+
+def write_csv(df: DataFrame, path: str, single_file: bool = False, order_by: str | None = None) -> str:
     """Write ``df`` as CSV with a header and no index column, replacing old output.
 
-    ``single_file`` writes one ordered file (through one task); leave it off
-    for large tables.
+    ``single_file`` writes one file through one task; leave it off for large
+    tables. Its rows are sorted by the column ``order_by``, which is not written.
     """
-    out = df.select(*[
-        plain_decimal_text(F.col(f"`{f.name}`")).alias(f.name)
-        if isinstance(f.dataType, (DoubleType, FloatType)) else F.col(f"`{f.name}`")
-        for f in df.schema.fields
-    ])
+    fields = [field for field in df.schema.fields if field.name != order_by]
+    line = F.concat_ws(",", *[_field_text(field) for field in fields])
     if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+        df = df.coalesce(1)
+    if order_by:
+        df = df.sortWithinPartitions(order_by)
+    header = ",".join(f.name if not set(f.name) & set('",\r\n') else '"' + f.name.replace('"', '""') + '"' for f in fields)
+    # The first row of each partition, and so of each file, brings the header along.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    df.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("line")).write.mode(
+        "overwrite").text(path)
     return path
 
 
@@ -69,8 +78,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 # Field texts read as missing by default.
-DEFAULT_MISSING_TOKENS = ["", "NA", "N/A", "null", "NaN", "n/a", "None"]
-_INTEGER_TEXT = r"^[+-]?\d+(?:\.0*)?$"
+DEFAULT_MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+                          "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+_INTEGER_TEXT = r"^([+-]?\d+)(?:\.0*)?$"
 _NUMBER_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
 
 
@@ -81,7 +91,8 @@ def read_csv_inferred(spark: SparkSession, path: str, missing_tokens=tuple(DEFAU
     Every field is read as text (quotes doubled, quoted line breaks allowed
     when ``multi_line``), the missing-value tokens become null, and each
     column gets the narrowest of bigint, double or string that holds all its
-    present values; the choice is made in one aggregate pass over the data.
+    present values (whole numbers beyond bigint stay text, as a double would
+    round them); the choice is made in one aggregate pass over the data.
     ``src_order`` (file path, then position in the file) restores file order
     for first-row rules; drop it before export.
     """
@@ -97,14 +108,16 @@ def read_csv_inferred(spark: SparkSession, path: str, missing_tokens=tuple(DEFAU
     checks = []
     for i, c in enumerate(columns):
         value = F.col(f"`{c}`")
-        checks.append(F.count_if(value.isNotNull() & ~value.rlike(_INTEGER_TEXT)).alias(f"_i{i}"))
-        checks.append(F.count_if(value.isNotNull() & ~value.rlike(_NUMBER_TEXT)).alias(f"_d{i}"))
+        integer = F.regexp_extract(value, _INTEGER_TEXT, 1)
+        too_large = (integer != "") & integer.try_cast("bigint").isNull()
+        checks.append(F.count_if(value.isNotNull() & ((integer == "") | too_large)).alias(f"_i{i}"))
+        checks.append(F.count_if(value.isNotNull() & (~value.rlike(_NUMBER_TEXT) | too_large)).alias(f"_d{i}"))
     type_checks = nulled.agg(*checks).first()
     typed = []
     for i, c in enumerate(columns):
         value = F.col(f"`{c}`")
         if type_checks[f"_i{i}"] == 0:
-            typed.append(F.regexp_extract(value, r"^([+-]?\d+)", 1).try_cast("bigint").alias(c))
+            typed.append(F.regexp_extract(value, _INTEGER_TEXT, 1).try_cast("bigint").alias(c))
         elif type_checks[f"_d{i}"] == 0:
             typed.append(value.try_cast("double").alias(c))
         else:

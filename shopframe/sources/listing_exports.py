@@ -35,12 +35,22 @@ INTEGER_TEXT = r"^([+-]?\d+)(?:\.0*)?$"
 NUMBER_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
 
 
+def plain_line_ends(content: Column) -> Column:
+    """``content`` with every CRLF outside quoted fields turned into LF."""
+    # Splitting at the quotes puts what is outside quoted fields at the even places.
+    parts = F.transform(F.split(content, '"', -1), lambda part, place: F.when(
+        place % 2 == 0, F.replace(part, F.lit("\r\n"), F.lit("\n"))).otherwise(part))
+    return F.array_join(parts, '"')
+
+
 def unpack_exports(files: DataFrame, folder: str) -> str:
     """Write each (file_name, content) row as one file below a new ``folder``; returns ``folder``.
 
-    The folder must not exist yet; nothing already stored is replaced.
+    Line ends become LF, since the reader expects one kind per file and
+    exports mix them. The folder must not exist yet; nothing already stored is
+    replaced.
     """
-    files.select("file_name", "content").write.mode("errorifexists").partitionBy("file_name").text(folder)
+    files.select("file_name", plain_line_ends(F.col("content")).alias("content")).write.mode("errorifexists").partitionBy("file_name").text(folder)
     return folder
 
 
@@ -119,17 +129,14 @@ def parse_errors(raw: DataFrame) -> DataFrame:
 
 
 def export_file_summary(files: DataFrame, raw: DataFrame) -> DataFrame:
-    """Per export file: records, missing-value fields, CRLF line ends, byte-order mark, bytes.
-
-    Line ends are read from the header line, which holds no quoted field.
-    """
+    """Per export file: records, missing-value fields, CRLF line ends outside quoted fields, byte-order mark, bytes."""
     missing = sum((F.when(is_missing(F.col(c)), 1).otherwise(0) for c in EXPORT_COLUMNS), F.lit(0))
     per_file = raw.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("record_count"), F.sum(missing).cast("bigint").alias("missing_fields"))
-    header_line = F.regexp_extract(F.col("content"), r"^([^\n]*)", 1)
+    unquoted = F.regexp_replace("content", r'"[^"]*"', "")
     described = files.select(
         "file_name",
-        F.coalesce(header_line.endswith(F.lit("\r")), F.lit(False)).alias("crlf"),
+        F.coalesce(unquoted.contains("\r\n"), F.lit(False)).alias("crlf"),
         F.col("content").startswith(F.lit("﻿")).alias("has_bom"),
         F.octet_length("content").cast("bigint").alias("bytes"),
     )

@@ -220,7 +220,7 @@ def test_export_file_summary_matches_python(spark, folder):
         assert row.record_count == len(records)
         assert row.missing_fields == sum(v in exports.MISSING_TOKENS for rec in records for v in rec)
         assert row.has_bom == f.content.startswith("﻿")
-        assert row.crlf == f.content.split("\n", 1)[0].endswith("\r")
+        assert row.crlf == ("\r\n" in "".join(f.content.split('"')[::2]))
         assert row.bytes == len(f.content.encode("utf-8"))
 
 
@@ -242,7 +242,46 @@ def test_exact_median_of_continuous_values_matches_numpy(spark):
 
 def test_doubles_are_written_without_exponents(spark):
     # Made-up values that Spark would otherwise print in exponent form.
-    df = spark.createDataFrame([(1, 12345678.5), (2, 0.00012), (3, 4.1), (4, float("nan")), (5, None), (6, -2.5e9)],
+    df = spark.createDataFrame([(1, 12345678.5), (2, 0.00012), (3, 4.1), (4, float("nan")), (5, None), (6, -2.5e9), (7, 1e-20),
+                                (8, 0.00012345678901234567), (9, 1e21), (10, -1.5e300), (11, 12345678901.25), (12, 0.0)],
                                "id int, v double")
     got = {r.id: r.t for r in df.select("id", csv_files.plain_decimal_text(F.col("v")).alias("t")).collect()}
-    assert got == {1: "12345678.5", 2: "0.00012", 3: "4.1", 4: None, 5: None, 6: "-2500000000"}
+    assert got == {1: "12345678.5", 2: "0.00012", 3: "4.1", 4: None, 5: None, 6: "-2500000000", 7: "0." + "0" * 19 + "1",
+                   8: "0.00012345678901234567", 9: "1" + "0" * 21, 10: "-15" + "0" * 299, 11: "12345678901.25", 12: "0.0"}
+
+
+def test_mixed_line_ends_are_no_part_of_values(spark, work_dir):
+    # Made-up exports: a header ending in LF with CRLF records, and CRLF only inside a quoted field.
+    header = ",".join(exports.EXPORT_COLUMNS)
+    files = spark.createDataFrame([("m.csv", f"{header}\n1,A,4.5,3,1499,1000,c,s\r\n2,B,4.5,3,1499,1000,c,t\r\n"),
+                                   ("q.csv", f'{header}\n1,"A\r\nB",4.5,3,1499,1000,c,s\n')], "file_name string, content string")
+    folder = exports.unpack_exports(files, os.path.join(tempfile.mkdtemp(dir=work_dir.replace("file:", "")), "exports"))
+    raw = exports.read_raw_records(spark, folder)
+    rows = exports.type_records(raw).orderBy("file_name", "record_no").collect()
+    assert [(r.title, r.seller) for r in rows][:2] == [("A", "s"), ("B", "t")] and len(rows) == 3
+    assert {r.file_name: r.crlf for r in exports.export_file_summary(files, raw).collect()} == {"m.csv": True, "q.csv": False}
+
+
+def test_written_fields_are_quoted_where_needed(spark, work_dir):
+    # Made-up text with every character that needs quotes.
+    texts = [" edge", "edge ", "a,b", 'say "x"', "two\nlines", "", None, "plain", "\ttab"]
+    df = spark.createDataFrame([(i, t, -i) for i, t in enumerate(texts)], "id int, t string, place int")
+    target = os.path.join(work_dir.replace("file:", ""), "quoted")
+    csv_files.write_csv(df, target, single_file=True, order_by="place")
+    (part,) = [name for name in os.listdir(target) if name.startswith("part-")]
+    with open(os.path.join(target, part), newline="") as f:
+        lines = f.read()
+    assert lines == ('id,t\n8,"\ttab"\n7,plain\n6,\n5,""\n4,"two\nlines"\n3,"say ""x"""\n2,"a,b"\n1,"edge "\n0," edge"\n')
+    back = csv_files.read_csv(spark, target, "id int, t string").orderBy("id").collect()
+    assert [r.t for r in back] == texts
+
+
+def test_inferred_types_lose_no_value(spark, work_dir):
+    # Made-up values: an integer beyond bigint, and further ways to write a missing value.
+    folder = os.path.join(work_dir.replace("file:", ""), "inferred-large")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "a.csv"), "w") as f:
+        f.write("big,n\n99999999999999999999,1\n5,NULL\n6,#N/A\n7,nan\n8,<NA>\n")
+    df = csv_files.read_csv_inferred(spark, folder)
+    assert dict(df.dtypes)["big"] == "string" and dict(df.dtypes)["n"] == "bigint"
+    assert [(r.big, r.n) for r in df.orderBy("src_order.position").collect()][:2] == [("99999999999999999999", 1), ("5", None)]
