@@ -1,44 +1,60 @@
-"""Predicting missing catalogue ratings from price, category, brand and rating count.
-
-The model is a gradient-boosted regression tree ensemble (Spark ML) on:
-log list price, log rating count, and smoothed mean ratings of the listing's
-category and brand (target encoding computed with grouped aggregates, so a
-brand with few listings leans towards the overall mean). It is trained on
-listings with a present rating and predicts the others. The assembled
-training rows are checkpointed, so the boosting iterations read them instead
-of re-running the encoding joins.
+"""Predicting missing catalogue ratings.
+
+The model is a gradient-boosted regression tree ensemble (Spark ML) on: log
+list price, log rating count, and smoothed mean ratings of the listing's
+category and brand and of the product's other listings. The last says the most;
+price, category and brand alone hardly tell ratings apart.
+
+The means are grouped aggregates. For a training row they leave out the fifth
+of the listings (fold) that the row belongs to, else the model would learn to
+trust means that contain the answer. It fits the absolute error, as the median
+does. The assembled training rows are checkpointed, so the boosting iterations
+read them instead of re-running the joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopframe.functions.stats import present
 from shopframe.functions.text import strip_edges
 
-FEATURES = ["_log_price", "_log_count", "_category_mean", "_brand_mean"]
+#: Columns whose mean rating is a feature, with the number of listings at which it counts half.
+MEANS = {"_category": 20.0, "_brand": 20.0, "_product": 1.0}
+FEATURES = ["_log_price", "_log_count", *[f"{key}_mean" for key in MEANS]]
+FOLDS = 5
 
 
 def _keys(listings: DataFrame) -> DataFrame:
     return listings.withColumn("_category", F.lower(strip_edges("category"))).withColumn(
-        "_brand", strip_edges("title")).withColumn("_rating", present("rating"))
-
-
-def _encode(df: DataFrame, train: DataFrame, key: str, out: str, prior: float, weight: float) -> DataFrame:
-    """Smoothed mean rating per ``key`` value, learned on ``train``."""
-    means = train.groupBy(key).agg(F.sum("_rating").alias("_s"), F.count(F.lit(1)).alias("_n")).select(
-        F.col(key).alias(f"{key}_k"), ((F.col("_s") + F.lit(prior * weight)) / (F.col("_n") + F.lit(weight))).alias(out))
-    joined = df.join(means, df[key].eqNullSafe(means[f"{key}_k"]), "left").drop(f"{key}_k")
-    return joined.withColumn(out, F.coalesce(F.col(out), F.lit(prior)))
-
-
-def featurize(listings: DataFrame, train: DataFrame, prior: float, weight: float = 20.0) -> DataFrame:
-    keyed = _keys(listings)
-    encoded = _encode(keyed, train, "_category", "_category_mean", prior, weight)
-    encoded = _encode(encoded, train, "_brand", "_brand_mean", prior, weight)
-    return encoded.withColumn("_log_price", F.log1p(F.greatest(F.coalesce(F.col("initial_price"), F.lit(0)), F.lit(0)))
-                              ).withColumn("_log_count", F.log1p(F.greatest(F.coalesce(F.col("ratings_count"), F.lit(0)), F.lit(0))))
+        "_brand", strip_edges("title")).withColumn("_product", F.col("product_id")).withColumn(
+        "_rating", present("rating")).withColumn("_fold", F.pmod(F.xxhash64("line_no"), F.lit(FOLDS)))
+
+
+def _with_mean(df: DataFrame, rated: DataFrame, key: str, prior: float, other_folds: bool) -> DataFrame:
+    """Add the smoothed mean rating per ``key`` value, from all of ``rated`` or without the row's own fold."""
+    known = rated.where(F.col(key).isNotNull())
+    sums = known.groupBy(F.col(key).alias("_k"), F.col("_fold").alias("_f")).agg(
+        F.sum("_rating").alias("_s"), F.count(F.lit(1)).alias("_n"))
+    condition = df[key] == F.col("_k")
+    if other_folds:
+        whole = Window.partitionBy("_k")
+        sums = sums.select("_k", "_f", (F.sum("_s").over(whole) - F.col("_s")).alias("_s"),
+                           (F.sum("_n").over(whole) - F.col("_n")).alias("_n"))
+        condition = condition & (df["_fold"] == F.col("_f"))
+    else:
+        sums = sums.groupBy("_k").agg(F.sum("_s").alias("_s"), F.sum("_n").alias("_n"), F.first("_f").alias("_f"))
+    mean = (F.col("_s") + F.lit(prior * MEANS[key])) / (F.col("_n") + F.lit(MEANS[key]))
+    return df.join(sums, condition, "left").withColumn(f"{key}_mean", F.coalesce(mean, F.lit(prior))).drop(
+        "_k", "_f", "_s", "_n")
+
+
+def featurize(keyed: DataFrame, rated: DataFrame, prior: float, training: bool = False) -> DataFrame:
+    for key in MEANS:
+        keyed = _with_mean(keyed, rated, key, prior, training)
+    log = lambda name: F.log1p(F.greatest(F.coalesce(F.col(name), F.lit(0)), F.lit(0)))
+    return keyed.withColumn("_log_price", log("initial_price")).withColumn("_log_count", log("ratings_count"))
 
 
 def fit_rating_model(train_listings: DataFrame, seed: int = 42):
@@ -46,25 +62,22 @@ def fit_rating_model(train_listings: DataFrame, seed: int = 42):
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
-    keyed = _keys(train_listings).where(F.col("_rating").isNotNull())
-    prior = keyed.agg(F.avg("_rating")).first()[0]
-    prior = float(prior) if prior is not None else 0.0
-    feats = featurize(train_listings.join(keyed.select("line_no"), "line_no", "left_semi"), keyed, prior)
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="_x").transform(feats).select(
-        "_x", "_rating").checkpoint(eager=True)
-    model = GBTRegressor(featuresCol="_x", labelCol="_rating", maxIter=30, maxDepth=4, seed=seed).fit(assembled)
-    return model, prior, keyed
+    rated = _keys(train_listings).where(F.col("_rating").isNotNull())
+    prior = float(rated.agg(F.avg("_rating")).first()[0] or 0.0)
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="_x").transform(
+        featurize(rated, rated, prior, training=True)).select("_x", "_rating").checkpoint(eager=True)
+    model = GBTRegressor(featuresCol="_x", labelCol="_rating", lossType="absolute", maxIter=20, maxDepth=4,
+                         seed=seed).fit(assembled)
+    return model, prior, rated
 
 
-def predict_ratings(listings: DataFrame, model, prior: float, train_keyed: DataFrame) -> DataFrame:
+def predict_ratings(listings: DataFrame, model, prior: float, rated: DataFrame) -> DataFrame:
     """Listings with ``predicted_rating`` (clipped to 1..5)."""
     from pyspark.ml.feature import VectorAssembler
 
-    feats = featurize(listings, train_keyed, prior)
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="_x").transform(feats)
-    scored = model.transform(assembled).withColumn(
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="_x").transform(featurize(_keys(listings), rated, prior))
+    return model.transform(assembled).withColumn(
         "predicted_rating", F.round(F.least(F.lit(5.0), F.greatest(F.lit(1.0), F.col("prediction"))), 1))
-    return scored
 
 
 def rating_prediction(listings: DataFrame, seed: int = 42) -> DataFrame:
@@ -73,11 +86,7 @@ def rating_prediction(listings: DataFrame, seed: int = 42) -> DataFrame:
     Columns: line_no, product_id, rating (present or predicted),
     predicted_rating and rating_imputed.
     """
-    model, prior, keyed = fit_rating_model(listings, seed)
-    scored = predict_ratings(listings, model, prior, keyed)
+    scored = predict_ratings(listings, *fit_rating_model(listings, seed))
     return scored.select(
-        "line_no", "product_id",
-        F.coalesce(F.col("_rating"), F.col("predicted_rating")).alias("rating"),
-        "predicted_rating",
-        F.col("_rating").isNull().alias("rating_imputed"),
-    )
+        "line_no", "product_id", F.coalesce(F.col("_rating"), F.col("predicted_rating")).alias("rating"),
+        "predicted_rating", F.col("_rating").isNull().alias("rating_imputed"))
