@@ -42,15 +42,14 @@ def exact_mean(c: ColumnOrName, scale_by: int = 1, places: int = 2) -> Column:
 def percent_of(numerator_sum: Column, denominator_sum: Column, places: int = 2) -> Column:
     """``numerator / denominator * 100`` of two decimal sums, rounded; null on 0 or null.
 
-    The sums are first narrowed to decimal(24,4) so the quotient keeps 10
-    decimal places; sums too large for that fall back to Spark's default
-    decimal division.
+    Whole-number division of the scaled sums rounds half away from zero
+    exactly, whatever their size.
     """
-    narrow_num = numerator_sum.try_cast("decimal(24,4)")
-    narrow_den = denominator_sum.try_cast("decimal(24,4)")
-    fine = F.try_divide(narrow_num * F.lit(Decimal(100)), narrow_den)
-    coarse = F.try_divide(numerator_sum * F.lit(Decimal(100)), denominator_sum)
-    return rounded(F.coalesce(fine, coarse), places)
+    scale = F.lit(Decimal(200 * 10**places))
+    top = F.abs(numerator_sum).cast("decimal(28,4)") * scale
+    bottom = F.when(denominator_sum != 0, F.abs(denominator_sum).cast("decimal(28,4)"))
+    steps = F.call_function("div", top + bottom, bottom * F.lit(Decimal(2)))
+    return steps * F.signum(numerator_sum) * F.signum(denominator_sum) / F.lit(float(10**places))
 
 
 def count_when(condition: Column) -> Column:

@@ -31,7 +31,8 @@ def histogram_median(histogram: DataFrame, keys: list[str], value: str, count: s
     """
     entries = histogram.select(*keys, F.col(value).alias("_v"), F.col(count).alias("_n"))
     through = running_total_within(entries, [F.asc("_v")], "_n", keys, name="_through")
-    totals = entries.groupBy(*keys).agg(F.sum("_n").alias("_total"))
+    # The last running total is the count; taking it from there spares a second pass over the input.
+    totals = through.groupBy(*keys).agg(F.max("_through").alias("_total"))
     if keys:
         renamed = totals.select(*[F.col(k).alias(f"_t_{k}") for k in keys], "_total")
         condition = F.lit(True)

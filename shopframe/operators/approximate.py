@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopframe.functions.ranking import row_number_within
@@ -22,10 +21,14 @@ def approx_dimension_cardinality(lines: DataFrame, lg_config_k: int = 14) -> Dat
     (relative standard error about 0.8% at the default 14). The per-partition
     sketches have a fixed size and merge exactly, so the cost is one scan
     whatever the cardinality; at the same accuracy it ran about fifteen times
-    faster here than ``approx_count_distinct``.
+    faster here than ``approx_count_distinct``. Values go in as hashes, because
+    the sketch leaves out empty text.
     """
+    def hashed(c: str) -> Column:
+        return F.when(F.col(c).isNotNull(), F.xxhash64(c))
+
     return lines.agg(*[
-        F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).cast("double").alias(name)
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed(c), lg_config_k)), F.lit(0)).cast("double").alias(name)
         for c, name in [("category", "unique_categories"), ("sub_category", "unique_sub_categories"),
                         ("region", "unique_regions"), ("customer_id", "unique_customers"),
                         ("product_id", "unique_products")]
@@ -48,39 +51,16 @@ def approx_sales_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame
         F.asc_nulls_first("category"))
 
 
-def _local_frequent(threshold: float):
-    """Per partition: exact local counts, keeping only ids above ``threshold`` of the partition's lines."""
-
-    def run(batches):
-        partial_counts = []
-        total = 0
-        for batch in batches:
-            ids = batch["product_id"]
-            total += len(ids)
-            partial_counts.append(ids.value_counts())
-        if total == 0:
-            return
-        counts = pd.concat(partial_counts).groupby(level=0).sum()
-        kept = counts[counts > threshold * total]
-        yield pd.DataFrame({"product_id": kept.index.astype(object), "n": kept.values.astype("int64")})
-
-    return run
-
+def approx_top_products(lines: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` products on the most lines, ties by id.
 
-def approx_top_products(lines: DataFrame, k: int = 20, error: float = 0.0005) -> DataFrame:
-    """The ``k`` products on the most lines, from per-partition frequent-item summaries.
-
-    Each partition counts its ids and sends only those above ``error`` of its
-    own lines, at most ``1 / error`` rows. Summing the summaries undercounts
-    any id by at most ``error * N`` (N = lines with an id), which bounds both
-    the estimates and which products can be missed.
+    Grouped counting combines map-side, so only one row per product and task
+    crosses the shuffle. That is cheap enough to return exact counts, which
+    also hold when no product stands out.
     """
-    ids = lines.where(F.col("product_id").isNotNull()).select("product_id")
-    summaries = ids.mapInPandas(_local_frequent(error), "product_id string, n long")
-    merged = summaries.groupBy("product_id").agg(
-        F.sum("n").alias("estimated_lines"))
-    return merged.orderBy(F.desc("estimated_lines"), F.asc("product_id")).limit(k).select(
-        "product_id", F.col("estimated_lines").cast("bigint").alias("estimated_lines"))
+    counts = lines.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("estimated_lines"))
+    return counts.orderBy(F.desc("estimated_lines"), F.asc("product_id")).limit(k)
 
 
 def stratified_sample(lines: DataFrame, stratum: str = "region", fraction: float = 0.01,
@@ -91,33 +71,21 @@ def stratified_sample(lines: DataFrame, stratum: str = "region", fraction: float
     0.01 * 700 is slightly above 7).
 
     Every row gets a pseudo-random key from a hash of the seed and its values;
-    a stratum's sample is its rows with the smallest keys. Rows whose key falls
-    below a per-stratum bound (a few standard deviations above the expected
-    sample size) are candidates; a stratum with too few candidates takes all
-    its rows as candidates instead. The candidates are then numbered with
-    :func:`row_number_within`, which spreads even a very large stratum.
+    a stratum's sample is its rows with the smallest keys. One aggregate counts
+    the rows per stratum and key range, which gives both the sample sizes and
+    the range in which each sample ends. Only rows up to that range are then
+    numbered, with :func:`row_number_within`, which spreads even a very large
+    stratum.
     """
     columns = lines.columns
-    keyed = lines.withColumn("_u", (F.abs(F.xxhash64(F.lit(seed), *columns)) % F.lit(10**12)) / F.lit(1e12))
-    keyed = keyed.withColumn("_key", F.xxhash64(F.lit(seed + 1), *columns))
-    exact_fraction = F.lit(Decimal(str(fraction)))
-    sizes = keyed.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_k", F.ceil(F.col("_n").cast("decimal(20,0)") * exact_fraction).cast("bigint"))
-    margin = F.col("_k") + F.lit(6.0) * F.sqrt(F.col("_k")) + F.lit(10.0)
-    sizes = sizes.withColumn("_q", F.least(F.lit(1.0), margin / F.col("_n")))
-
-    def attach(df, table):
-        renamed = table.withColumnRenamed(stratum, "_s")
-        return df.join(renamed, df[stratum].eqNullSafe(renamed["_s"]), "inner").drop("_s")
-
-    first = attach(keyed, sizes).where(F.col("_u") < F.col("_q"))
-    found = first.groupBy(stratum).agg(F.count(F.lit(1)).alias("_c"))
-    bounds = sizes.join(found.withColumnRenamed(stratum, "_s2"),
-                        sizes[stratum].eqNullSafe(F.col("_s2")), "left").drop("_s2")
-    bounds = bounds.withColumn("_q", F.when(F.coalesce(F.col("_c"), F.lit(0)) < F.col("_k"), F.lit(1.1)).otherwise(
-        F.col("_q"))).select(stratum, "_k", "_q")
-    candidates = attach(keyed, bounds).where(F.col("_u") < F.col("_q"))
+    keyed = lines.withColumn("_u", F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(1 << 40)))
+    keyed = keyed.withColumn("_key", F.xxhash64(F.lit(seed + 1), *columns)).withColumn("_range", F.shiftright("_u", 28))
+    ranges = keyed.groupBy(stratum, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy(stratum)
+    size = F.ceil(F.sum("_n").over(whole).cast("decimal(20,0)") * F.lit(Decimal(str(fraction)))).cast("bigint")
+    through = F.sum("_n").over(whole.orderBy("_range"))
+    bounds = ranges.select(F.col(stratum).alias("_s"), "_range", size.alias("_k"), through.alias("_through"))
+    bounds = bounds.where("_through >= _k").groupBy("_s").agg(F.min("_range").alias("_last"), F.first("_k").alias("_k"))
+    candidates = keyed.join(bounds, keyed[stratum].eqNullSafe(bounds["_s"])).where("_range <= _last").drop("_s")
     numbered = row_number_within(candidates, [F.asc("_u"), F.asc("_key")], [stratum], name="_rank")
     return numbered.where(F.col("_rank") <= F.col("_k")).select(*columns)
-
-

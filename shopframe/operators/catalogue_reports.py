@@ -78,7 +78,7 @@ def brand_summary(listings: DataFrame) -> DataFrame:
         F.count_distinct("product_id").alias("product_count"),
         F.count_distinct("category").alias("category_count"),
         exact_mean(_exact_rating()).alias("avg_rating"),
-    ).orderBy("brand")
+    )
 
 
 def duplicate_listing_report(listings: DataFrame) -> DataFrame:
@@ -94,4 +94,4 @@ def duplicate_listing_report(listings: DataFrame) -> DataFrame:
         F.min("initial_price").alias("min_price"),
         F.max("initial_price").alias("max_price"),
     )
-    return grouped.where(F.col("listing_count") >= 2).orderBy("product_id")
+    return grouped.where(F.col("listing_count") >= 2)

@@ -46,28 +46,27 @@ def customer_rfm_segments(lines: DataFrame) -> DataFrame:
     return scored.select("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
-def product_pair_affinity(lines: DataFrame, min_orders: int = 2) -> DataFrame:
+def product_pair_affinity(lines: DataFrame, min_orders: int = 2, slices: int = 8) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` orders.
 
-    Lines are first reduced to distinct (order, product) pairs, so a product
-    twice in one order counts once; the self-join is on the order id, so its
-    output per order is bounded by the order's own size. Adaptive skew-join
-    handling splits an order that is unusually large.
+    The table is read once into distinct (order, product) pairs, so a product
+    twice in one order counts once. Products in fewer than ``min_orders``
+    orders cannot reach the bound with any partner and are dropped before the
+    self-join. One side of it is dealt over ``slices`` keys per order, so the
+    pairs of a very large order are made in several tasks.
     """
     baskets = lines.where(non_empty("order_id") & non_empty("product_id")).select(
-        "order_id", "product_id").distinct()
-    orders_per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-    a = baskets.select("order_id", F.col("product_id").alias("product_a"))
-    b = baskets.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-    counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("pair_orders")).where(
-        F.col("pair_orders") >= min_orders)
-    with_a = counted.join(orders_per_product.select(F.col("product_id").alias("product_a"),
-                                                     F.col("orders").alias("orders_a")), "product_a")
-    with_b = with_a.join(orders_per_product.select(F.col("product_id").alias("product_b"),
-                                                    F.col("orders").alias("orders_b")), "product_b")
-    return with_b.select("product_a", "product_b", "pair_orders", "orders_a", "orders_b").orderBy(
-        F.desc("pair_orders"), "product_a", "product_b")
+        "order_id", "product_id").distinct().checkpoint(eager=True)
+    popular = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+    kept = baskets.join(popular, "product_id")
+    a = kept.select("order_id", F.pmod(F.xxhash64("product_id"), F.lit(slices)).alias("slice"),
+                    F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a"))
+    b = kept.select("order_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(slices - 1))).alias("slice"),
+                    F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b"))
+    pairs = a.join(b, ["order_id", "slice"]).where(F.col("product_a") < F.col("product_b"))
+    return pairs.groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("pair_orders"), F.first("orders_a").alias("orders_a"),
+        F.first("orders_b").alias("orders_b")).where(F.col("pair_orders") >= min_orders)
 
 
 def customer_feature_vectors(lines: DataFrame) -> DataFrame:

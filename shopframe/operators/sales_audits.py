@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, TimestampType
 
 from shopframe.functions.dates import is_plain_iso_date, month_of, parse_order_date, utc_date
 from shopframe.functions.measures import count_when, share
@@ -52,9 +52,8 @@ def duplicate_lines_all(lines: DataFrame) -> DataFrame:
     ).where(F.col("line_occurrences") > 1)
 
 
-def completeness_audit(lines: DataFrame) -> DataFrame:
-    """Counts of null row ids, null-or-empty keys and null money; text is not trimmed."""
-    return lines.agg(
+def completeness_columns() -> list[Column]:
+    return [
         count_when(F.col("row_id").isNull()).alias("null_row_ids"),
         count_when(null_or_empty("order_id")).alias("empty_order_ids"),
         count_when(null_or_empty("order_date")).alias("empty_order_dates"),
@@ -62,15 +61,24 @@ def completeness_audit(lines: DataFrame) -> DataFrame:
         count_when(null_or_empty("product_id")).alias("empty_product_ids"),
         count_when(F.col("sales").isNull()).alias("null_sales"),
         count_when(F.col("profit").isNull()).alias("null_profits"),
-    )
+    ]
 
 
-def validity_audit(lines: DataFrame) -> DataFrame:
-    """Counts of lines with sales <= 0 and with quantity <= 0; nulls are not invalid."""
-    return lines.agg(
+def completeness_audit(lines: DataFrame) -> DataFrame:
+    """Counts of null row ids, null-or-empty keys and null money; text is not trimmed."""
+    return lines.agg(*completeness_columns())
+
+
+def validity_columns() -> list[Column]:
+    return [
         count_when(F.col("sales") <= 0).alias("zero_or_negative_sales"),
         count_when(F.col("quantity") <= 0).alias("zero_or_negative_quantity"),
-    )
+    ]
+
+
+def validity_audit(lines: DataFrame) -> DataFrame:
+    """Counts of lines with sales <= 0 and with quantity <= 0; nulls are not invalid."""
+    return lines.agg(*validity_columns())
 
 
 def exact_duplicate_rows(lines: DataFrame) -> DataFrame:
@@ -98,7 +106,7 @@ def customer_name_conflicts(lines: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("customer_name")).alias("names"),
         F.sum("n").alias("line_count"),
     )
-    return grouped.where(F.col("name_count") >= 2).orderBy("customer_id")
+    return grouped.where(F.col("name_count") >= 2)
 
 
 def product_name_conflicts(lines: DataFrame) -> DataFrame:
@@ -114,15 +122,14 @@ def product_name_conflicts(lines: DataFrame) -> DataFrame:
     return grouped.join(names, "product_id", "left").select(
         "product_id", "name_count", "category_count",
         F.coalesce("names", F.array().cast("array<string>")).alias("names"),
-    ).orderBy("product_id")
+    )
 
 
 def order_date_audit(lines: DataFrame) -> DataFrame:
     """Every order-date text that is not a plain ISO date, its line count and the date read from it."""
     odd = lines.where(~is_plain_iso_date("order_date"))
     return odd.groupBy("order_date").agg(F.count(F.lit(1)).alias("line_count")).select(
-        "order_date", "line_count", parse_order_date("order_date").alias("parsed_date"),
-    ).orderBy(F.desc("line_count"), F.asc_nulls_first("order_date"))
+        "order_date", "line_count", parse_order_date("order_date").alias("parsed_date"))
 
 
 def order_size_distribution(lines: DataFrame) -> DataFrame:
@@ -161,6 +168,8 @@ def _value_text(field) -> Column:
     c = F.col(f"`{field.name}`")
     if isinstance(field.dataType, (DoubleType, FloatType)):
         c = c + F.lit(0.0)
+    if isinstance(field.dataType, TimestampType):
+        c = F.unix_micros(c)  # local time repeats an hour when clocks go back
     return c.cast("string")
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopframe.functions.dates import month_of, parse_order_date
@@ -26,9 +26,22 @@ from shopframe.functions.text import non_empty
 SAMPLE_COLUMNS = ["row_id", "order_id", "order_date", "customer_name", "category", "sales", "profit"]
 
 
+def _filtered(lines: DataFrame, where: Column, columns: list[Column]) -> DataFrame:
+    return lines.where(where).agg(*columns)
+
+
+def _of(where: Column, column: str) -> Column:
+    """``column`` where the condition holds, so several filtered reports can share one pass."""
+    return F.when(where, F.col(column))
+
+
+def record_count_columns() -> tuple[Column, list[Column]]:
+    return F.lit(True), [F.count(F.lit(1)).alias("total_records")]
+
+
 def record_count(lines: DataFrame) -> DataFrame:
     """Number of order lines, repeats and rows with nulls included."""
-    return lines.agg(F.count(F.lit(1)).alias("total_records"))
+    return _filtered(lines, *record_count_columns())
 
 
 def sample_rows(lines: DataFrame, n: int = 5) -> DataFrame:
@@ -51,38 +64,45 @@ def dimension_cardinality(lines: DataFrame) -> DataFrame:
     )
 
 
+def region_summary_columns(region: str = "West") -> tuple[Column, list[Column]]:
+    where = F.col("region") == region
+    return where, [F.count_if(where).alias("west_region_count"), money(_of(where, "sales")).alias("west_region_sales")]
+
+
 def region_summary(lines: DataFrame, region: str = "West") -> DataFrame:
     """Line count and total sales of one region, matched exactly."""
-    return lines.where(F.col("region") == region).agg(
-        F.count(F.lit(1)).alias("west_region_count"),
-        money("sales").alias("west_region_sales"),
-    )
+    return _filtered(lines, *region_summary_columns(region))
+
+
+def category_summary_columns(category: str = "Technology") -> tuple[Column, list[Column]]:
+    where = F.col("category") == category
+    return where, [F.count_if(where).alias("tech_count"), money(_of(where, "sales")).alias("tech_sales"),
+                   exact_mean(_of(where, "profit")).alias("tech_avg_profit")]
 
 
 def category_summary(lines: DataFrame, category: str = "Technology") -> DataFrame:
     """Line count, total sales and mean line profit of one category."""
-    return lines.where(F.col("category") == category).agg(
-        F.count(F.lit(1)).alias("tech_count"),
-        money("sales").alias("tech_sales"),
-        exact_mean("profit").alias("tech_avg_profit"),
-    )
+    return _filtered(lines, *category_summary_columns(category))
+
+
+def period_summary_columns(start: str = "2017-01-01", end: str = "2017-12-31") -> tuple[Column, list[Column]]:
+    where = parse_order_date("order_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    return where, [F.count_if(where).alias("sales_count_2017"), money(_of(where, "sales")).alias("total_sales_2017")]
 
 
 def period_summary(lines: DataFrame, start: str = "2017-01-01", end: str = "2017-12-31") -> DataFrame:
     """Line count and total sales for order dates within ``[start, end]``."""
-    day = parse_order_date("order_date")
-    return lines.where(day.between(F.lit(start).cast("date"), F.lit(end).cast("date"))).agg(
-        F.count(F.lit(1)).alias("sales_count_2017"),
-        money("sales").alias("total_sales_2017"),
-    )
+    return _filtered(lines, *period_summary_columns(start, end))
+
+
+def high_value_summary_columns(threshold: float = 1000) -> tuple[Column, list[Column]]:
+    where = F.col("sales") > F.lit(Decimal(str(threshold)))
+    return where, [F.count_if(where).alias("high_value_count"), money(_of(where, "sales")).alias("high_value_sales_total")]
 
 
 def high_value_summary(lines: DataFrame, threshold: float = 1000) -> DataFrame:
     """Count and total of lines with sales strictly above ``threshold``."""
-    return lines.where(F.col("sales") > F.lit(Decimal(str(threshold)))).agg(
-        F.count(F.lit(1)).alias("high_value_count"),
-        money("sales").alias("high_value_sales_total"),
-    )
+    return _filtered(lines, *high_value_summary_columns(threshold))
 
 
 def high_value_lines(lines: DataFrame, region: str = "West", category: str = "Technology",
@@ -148,18 +168,26 @@ def _subcategory_profit(lines: DataFrame) -> DataFrame:
     return lines.groupBy("sub_category", "category").agg(money("profit").alias("total_profit"))
 
 
+def most_profitable(profits: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` (sub_category, category) rows with the highest ``total_profit``."""
+    return profits.select("sub_category", "category", "total_profit").orderBy(
+        F.desc_nulls_last("total_profit"), F.asc_nulls_first("sub_category"), F.asc_nulls_first("category")).limit(k)
+
+
+def least_profitable(profits: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` (sub_category, category) rows with the lowest ``total_profit``."""
+    return profits.select("sub_category", "category", "total_profit").orderBy(
+        F.asc_nulls_first("total_profit"), F.asc_nulls_first("sub_category"), F.asc_nulls_first("category")).limit(k)
+
+
 def top_subcategories(lines: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` sub-categories with the highest total profit."""
-    return _subcategory_profit(lines).orderBy(
-        F.desc_nulls_last("total_profit"), F.asc_nulls_first("sub_category"),
-        F.asc_nulls_first("category")).limit(k)
+    return most_profitable(_subcategory_profit(lines), k)
 
 
 def bottom_subcategories(lines: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` sub-categories with the lowest total profit, losing money or not."""
-    return _subcategory_profit(lines).orderBy(
-        F.asc_nulls_first("total_profit"), F.asc_nulls_first("sub_category"),
-        F.asc_nulls_first("category")).limit(k)
+    return least_profitable(_subcategory_profit(lines), k)
 
 
 def monthly_trend(lines: DataFrame) -> DataFrame:

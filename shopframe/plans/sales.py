@@ -1,7 +1,13 @@
-"""Sales report and audit jobs over ``<data_dir>/order_lines.parquet``."""
+"""Sales report and audit jobs over ``<data_dir>/order_lines.parquet``.
+
+Each job is the operator of the same name applied to the whole table with its
+default parameters.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopframe.operators import approximate
@@ -11,251 +17,61 @@ from shopframe.operators import sales_reports as reports
 from shopframe.sources.tables import order_lines
 
 
-def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of order lines, repeats and rows with nulls included."""
-    return reports.record_count(order_lines(spark, data_dir))
-
-
-def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Any 5 lines with their key fields; money as double, unrounded."""
-    return reports.sample_rows(order_lines(spark, data_dir))
-
-
-def dimension_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact distinct non-null counts of the five dimensions."""
-    return reports.dimension_cardinality(order_lines(spark, data_dir))
-
-
-def region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line count and total sales of region West, matched exactly."""
-    return reports.region_summary(order_lines(spark, data_dir))
-
-
-def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line count, total sales and mean line profit of category Technology."""
-    return reports.category_summary(order_lines(spark, data_dir))
-
-
-def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line count and total sales for order dates in 2017, both ends included."""
-    return reports.period_summary(order_lines(spark, data_dir))
-
-
-def high_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and total of lines with sales strictly above 1000."""
-    return reports.high_value_summary(order_lines(spark, data_dir))
-
-
-def high_value_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every West Technology line with sales above 500, largest first, ties by row_id."""
-    return reports.high_value_lines(order_lines(spark, data_dir))
-
-
-def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per category: lines, units, sales, profit and mean discount in percent."""
-    return reports.category_performance(order_lines(spark, data_dir))
-
-
-def region_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per region: lines, sales, profit and profit margin in percent."""
-    return reports.region_margin(order_lines(spark, data_dir))
-
-
-def subcategory_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (category, sub_category): sales, profit and units."""
-    return reports.subcategory_performance(order_lines(spark, data_dir))
-
-
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 10 (product_id, product_name, category) groups with the highest sales."""
-    return reports.top_products(order_lines(spark, data_dir))
-
-
-def top_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 5 sub-categories with the highest total profit."""
-    return reports.top_subcategories(order_lines(spark, data_dir))
-
-
-def bottom_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 5 sub-categories with the lowest total profit, losing money or not."""
-    return reports.bottom_subcategories(order_lines(spark, data_dir))
-
-
-def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per order month: sales, profit and distinct orders; the null month is one group."""
-    return reports.monthly_trend(order_lines(spark, data_dir))
-
-
-def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 10 (customer_id, customer_name, segment) groups with the highest spend."""
-    return reports.top_customers(order_lines(spark, data_dir))
-
-
-def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to 10 (order_id, product_id) pairs on more than one line, most frequent first."""
-    return audits.duplicate_lines(order_lines(spark, data_dir))
-
-
-def completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of null row ids, null-or-empty keys and null money; text is not trimmed."""
-    return audits.completeness_audit(order_lines(spark, data_dir))
-
-
-def validity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of lines with sales <= 0 and with quantity <= 0; nulls are not invalid."""
-    return audits.validity_audit(order_lines(spark, data_dir))
-
-
-def loss_making_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(category, sub_category) pairs whose exact profit sum is negative."""
-    return reports.loss_making_subcategories(order_lines(spark, data_dir))
-
-
-def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per segment: lines, distinct customers and orders, sales, profit and margin."""
-    return reports.segment_performance(order_lines(spark, data_dir))
-
-
-def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (order month, category): lines, sales and profit."""
-    return reports.category_monthly_trend(order_lines(spark, data_dir))
-
-
-def region_category_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, profit and margin for every (region, category) pair that occurs."""
-    return reports.region_category_matrix(order_lines(spark, data_dir))
-
-
-def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per order year: lines, sales, profit and distinct orders."""
-    return reports.yearly_summary(order_lines(spark, data_dir))
-
-
-def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly sales with the previous calendar month's sales and the growth in percent."""
-    return reports.month_over_month_growth(order_lines(spark, data_dir))
-
-
-def cumulative_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running exact sales total, month by month."""
-    return reports.cumulative_monthly_sales(order_lines(spark, data_dir))
-
-
-def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Within each category, the 3 products with the highest total sales."""
-    return reports.top_products_per_category(order_lines(spark, data_dir))
-
-
-def top_customers_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Within each region, the 5 customers with the highest total spend."""
-    return reports.top_customers_per_region(order_lines(spark, data_dir))
-
-
-def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per customer account: orders, lines, spend, profit, first and last order date."""
-    return reports.customer_summary(order_lines(spark, data_dir))
-
-
-def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per product: lines, units, sales, profit, distinct orders and customers."""
-    return reports.product_summary(order_lines(spark, data_dir))
-
-
-def discount_band_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per discount level: lines, sales, profit, margin and loss-making lines."""
-    return reports.discount_band_profitability(order_lines(spark, data_dir))
-
-
-def duplicate_lines_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every (order_id, product_id) pair on more than one line, with counts; no limit."""
-    return audits.duplicate_lines_all(order_lines(spark, data_dir))
-
-
-def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of rows equal in every column (nulls equal), with how many copies each has."""
-    return audits.exact_duplicate_rows(order_lines(spark, data_dir))
-
-
-def customer_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer ids seen under two or more exact name spellings."""
-    return audits.customer_name_conflicts(order_lines(spark, data_dir))
-
-
-def product_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product ids seen under two or more product names or categories."""
-    return audits.product_name_conflicts(order_lines(spark, data_dir))
-
-
-def order_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order-date text that is not a plain ISO date, its line count and the date read from it."""
-    return audits.order_date_audit(order_lines(spark, data_dir))
-
-
-def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many orders have one line, two lines and so on."""
-    return audits.order_size_distribution(order_lines(spark, data_dir))
-
-
-def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per order month: lines, lines that arrived more than 30 days late, and the worst delay."""
-    return audits.late_arrival_report(order_lines(spark, data_dir))
-
-
-def sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column: type, null count, empty-string count, exact distinct count and row count."""
-    return audits.sales_profile(order_lines(spark, data_dir))
-
-
-def approx_dimension_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog estimates of five distinct counts."""
-    return approximate.approx_dimension_cardinality(order_lines(spark, data_dir))
-
-
-def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per category: exact count and approximate 50th, 90th and 99th percentiles of line sales."""
-    return approximate.approx_sales_quantiles(order_lines(spark, data_dir))
-
-
-def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 products on the most lines, from per-partition frequent-item summaries."""
-    return approximate.approx_top_products(order_lines(spark, data_dir))
-
-
-def stratified_line_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly ceil(1% of n) lines from every region, repeatable with seed 42."""
-    return approximate.stratified_sample(order_lines(spark, data_dir), "region", 0.01, seed=42)
-
-
-def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency and monetary scores from 1 (worst) to 5 (best), in equal-count bands."""
-    return analytics.customer_rfm_segments(order_lines(spark, data_dir))
-
-
-def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unordered product pairs bought together in at least 2 orders."""
-    return analytics.product_pair_affinity(order_lines(spark, data_dir))
-
-
-def customer_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clusters of customers with similar recency, frequency and spend (k-means on scaled features)."""
-    return analytics.customer_kmeans_segments(order_lines(spark, data_dir))
-
-
-def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next 3 months of sales per category: linear trend times a month-of-year factor."""
-    return analytics.monthly_sales_forecast(order_lines(spark, data_dir))
-
-
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of each first-order-month cohort that orders again N months later."""
-    return analytics.customer_cohort_retention(order_lines(spark, data_dir))
-
-
-def repeat_customer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per segment and order year: customers, customers with two or more distinct orders, and their share."""
-    return analytics.repeat_customer_rate(order_lines(spark, data_dir))
-
-
-def returns_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per category: return lines (negative sales or negative quantity), units and money returned."""
-    return reports.returns_by_category(order_lines(spark, data_dir))
+def _over_order_lines(operator: Callable[[DataFrame], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return operator(order_lines(spark, data_dir))
+
+    job.__name__, job.__doc__ = operator.__name__, operator.__doc__
+    return job
+
+
+record_count = _over_order_lines(reports.record_count)
+sample_rows = _over_order_lines(reports.sample_rows)
+dimension_cardinality = _over_order_lines(reports.dimension_cardinality)
+region_summary = _over_order_lines(reports.region_summary)
+category_summary = _over_order_lines(reports.category_summary)
+period_summary = _over_order_lines(reports.period_summary)
+high_value_summary = _over_order_lines(reports.high_value_summary)
+high_value_lines = _over_order_lines(reports.high_value_lines)
+category_performance = _over_order_lines(reports.category_performance)
+region_margin = _over_order_lines(reports.region_margin)
+subcategory_performance = _over_order_lines(reports.subcategory_performance)
+top_products = _over_order_lines(reports.top_products)
+top_subcategories = _over_order_lines(reports.top_subcategories)
+bottom_subcategories = _over_order_lines(reports.bottom_subcategories)
+monthly_trend = _over_order_lines(reports.monthly_trend)
+top_customers = _over_order_lines(reports.top_customers)
+duplicate_lines = _over_order_lines(audits.duplicate_lines)
+completeness_audit = _over_order_lines(audits.completeness_audit)
+validity_audit = _over_order_lines(audits.validity_audit)
+loss_making_subcategories = _over_order_lines(reports.loss_making_subcategories)
+segment_performance = _over_order_lines(reports.segment_performance)
+category_monthly_trend = _over_order_lines(reports.category_monthly_trend)
+region_category_matrix = _over_order_lines(reports.region_category_matrix)
+yearly_summary = _over_order_lines(reports.yearly_summary)
+month_over_month_growth = _over_order_lines(reports.month_over_month_growth)
+cumulative_monthly_sales = _over_order_lines(reports.cumulative_monthly_sales)
+top_products_per_category = _over_order_lines(reports.top_products_per_category)
+top_customers_per_region = _over_order_lines(reports.top_customers_per_region)
+customer_summary = _over_order_lines(reports.customer_summary)
+product_summary = _over_order_lines(reports.product_summary)
+discount_band_profitability = _over_order_lines(reports.discount_band_profitability)
+duplicate_lines_all = _over_order_lines(audits.duplicate_lines_all)
+exact_duplicate_rows = _over_order_lines(audits.exact_duplicate_rows)
+customer_name_conflicts = _over_order_lines(audits.customer_name_conflicts)
+product_name_conflicts = _over_order_lines(audits.product_name_conflicts)
+order_date_audit = _over_order_lines(audits.order_date_audit)
+order_size_distribution = _over_order_lines(audits.order_size_distribution)
+late_arrival_report = _over_order_lines(audits.late_arrival_report)
+sales_profile = _over_order_lines(audits.sales_profile)
+approx_dimension_cardinality = _over_order_lines(approximate.approx_dimension_cardinality)
+approx_sales_quantiles = _over_order_lines(approximate.approx_sales_quantiles)
+approx_top_products = _over_order_lines(approximate.approx_top_products)
+stratified_line_sample = _over_order_lines(approximate.stratified_sample)
+customer_rfm_segments = _over_order_lines(analytics.customer_rfm_segments)
+product_pair_affinity = _over_order_lines(analytics.product_pair_affinity)
+customer_kmeans_segments = _over_order_lines(analytics.customer_kmeans_segments)
+monthly_sales_forecast = _over_order_lines(analytics.monthly_sales_forecast)
+customer_cohort_retention = _over_order_lines(analytics.customer_cohort_retention)
+repeat_customer_rate = _over_order_lines(analytics.repeat_customer_rate)
+returns_by_category = _over_order_lines(reports.returns_by_category)

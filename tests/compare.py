@@ -48,12 +48,14 @@ def close(a, b, tol: float) -> bool:
     return a == b
 
 
-def assert_same_rows(got: list[tuple], want: list[tuple], tol: float = 1e-6, ordered: bool = False):
-    """Rows must match one to one; floats within ``tol``; order checked when ``ordered``."""
+def assert_same_rows(got: list[tuple], want: list[tuple], tol: float | list[float] = 1e-6, ordered: bool = False):
+    """Rows must match one to one; floats within ``tol`` (or one per column); order checked when ``ordered``."""
+    columns = len(want[0]) if want else 0
+    tols = tol if isinstance(tol, list) else [tol] * columns
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     if ordered:
         for i, (g, w) in enumerate(zip(got, want)):
-            assert all(close(a, b, tol) for a, b in zip(g, w)), f"row {i}: {g} != {w}"
+            assert all(map(close, g, w, tols)), f"row {i}: {g} != {w}"
         return
     exact_g = Counter(tuple(_norm(v, 6) for v in r) for r in got)
     exact_w = Counter(tuple(_norm(v, 6) for v in r) for r in want)
@@ -63,7 +65,7 @@ def assert_same_rows(got: list[tuple], want: list[tuple], tol: float = 1e-6, ord
     remaining = list(want)
     for g in got:
         for j, w in enumerate(remaining):
-            if all(close(a, b, tol) for a, b in zip(g, w)):
+            if all(map(close, g, w, tols)):
                 del remaining[j]
                 break
         else:

@@ -17,8 +17,11 @@ ORDERED = {
     "top_customers_per_region", "order_size_distribution", "preview_rows", "customer_cohort_retention",
     "repeat_customer_rate", "returns_by_category", "sales_profile",
 }
-# Columns computed as a ratio: DuckDB divides decimals in floating point.
-RATIO_TOLERANCE = 0.0100001
+#: Everything else must agree: counts and money to the cent, shares to four places.
+EXACT = 1e-6
+#: Words in the names of columns that are quotients. DuckDB divides in floating point, so a tie may round the other way.
+QUOTIENTS = ("avg", "mean", "percentage", "margin", "growth")
+TIE = 0.0100001
 
 
 def job(name):
@@ -35,4 +38,5 @@ def test_matches_expected_sql(spark, name, folder):
     df = job(name)(spark, data)
     assert df.columns == names, f"{df.columns} != {names}"
     got = spark_rows(df)
-    assert_same_rows(got, want, tol=RATIO_TOLERANCE, ordered=name in ORDERED)
+    tolerances = [TIE if any(word in column for word in QUOTIENTS) else EXACT for column in names]
+    assert_same_rows(got, want, tol=tolerances, ordered=name in ORDERED)

@@ -201,7 +201,7 @@ def test_analytics_shapes(spark):
     assert all(sorted(v) == [1, 2, 3] for v in per_category.values())
 
 
-def test_rating_model_beats_or_matches_median_on_held_out(spark):
+def test_rating_model_beats_median_on_held_out(spark):
     from shopframe.operators import rating_model
     from shopframe.sources.tables import product_listings
 
@@ -213,7 +213,49 @@ def test_rating_model_beats_or_matches_median_on_held_out(spark):
     median = train.approxQuantile("rating", [0.5], 0.0)[0]
     errors = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("rating"))).alias("model"),
                         F.avg(F.abs(F.lit(median) - F.col("rating"))).alias("median")).first()
-    assert errors.model <= errors.median * 1.02
+    assert errors.model < errors.median
+
+
+def test_top_products_without_a_favourite(spark):
+    lines = spark.range(20_000).select((F.col("id") % 5000).cast("string").alias("product_id"))
+    assert [r.estimated_lines for r in sales.approximate.approx_top_products(lines).collect()] == [4] * 20
+
+
+def test_cardinality_counts_empty_text(spark):
+    lines = spark.createDataFrame([("", "a", "x", "1", None), ("a", "a", "x", "2", None), ("b", None, " x", "3", None)],
+                                  "category string, sub_category string, region string, customer_id string, product_id string")
+    got = sales.approximate.approx_dimension_cardinality(lines).first()
+    assert [round(v) for v in got] == [3, 1, 2, 3, 0]
+
+
+def test_percentages_round_exactly_at_every_size(spark):
+    from shopframe.functions.measures import percent_of
+
+    rows = [("0.0050", "1000.0000", 0.0), ("0.0500", "1000.0000", 0.01), ("-0.0500", "1000.0000", -0.01), ("1", "3", 33.33),
+            ("900000000000000000000000", "900000000000000000000001", 100.0), ("1", "0", None), (None, "2", None)]
+    df = spark.createDataFrame([(a, b) for a, b, _ in rows], "a string, b string").select(
+        *[F.col(c).cast("decimal(28,4)").alias(c) for c in ("a", "b")])
+    assert [r[0] for r in df.select(percent_of(F.col("a"), F.col("b"))).collect()] == [want for *_, want in rows]
+
+
+def test_sample_rows_are_lines_of_the_table(spark):
+    lines = order_lines(spark, table_dir("sf0.001"))
+    got = [tuple(r) for r in sales_reports.sample_rows(lines).collect()]
+    whole = lines.select(*sales_reports.SAMPLE_COLUMNS[:5], F.col("sales").cast("double"), F.col("profit").cast("double"))
+    assert len(got) == 5 and set(got) <= {tuple(r) for r in whole.collect()}
+
+
+def test_report_suite_stores_each_report(spark, work_dir):
+    from shopframe.plans.report_suite import SUITE, sales_report_suite
+
+    data = table_dir("sf0.001")
+    stored = {r.report: r for r in sales_report_suite(spark, data).collect()}
+    assert list(stored) == [name for name, _ in SUITE]
+    for name, report in SUITE:
+        if name != "sample_rows":
+            want = report(order_lines(spark, data)).collect()
+            got = spark.read.parquet(stored[name].path).collect()
+            assert stored[name].row_count == len(want) and sorted(map(str, got)) == sorted(map(str, want))
 
 
 def test_money_sums_do_not_depend_on_partitioning(spark):
@@ -268,3 +310,13 @@ def test_kmeans_clusters_beat_random_assignment(spark):
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="cluster")
     shuffled = scored.withColumn("cluster", (F.abs(F.xxhash64("customer_id")) % 4).cast("int"))
     assert evaluator.evaluate(scored) > 0.25 > evaluator.evaluate(shuffled)
+
+
+def test_profile_tells_instants_apart_when_clocks_go_back(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        times = spark.createDataFrame([(1698539400,), (1698543000,)], "s long").select(F.timestamp_seconds("s").alias("t"))
+        assert sales_audits.sales_profile(times).first().distinct_count == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
