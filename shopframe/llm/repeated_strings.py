@@ -43,20 +43,20 @@ PIECE_BYTES = 1 << 20
 _POSITION_BITS = 21
 
 
-def _pieces(texts: list[bytes], string_bytes: int):
+def _pieces(texts: list[bytes], string_bytes: int, piece_bytes: int):
     """Join texts to pieces of bounded size; long texts give several, overlapping by a string less a byte.
 
     Yields the joined bytes and, per part, its text, its offset in that text, its start and its end in the piece.
     """
     parts, size = [], 0
     for number, text in enumerate(texts):
-        for offset in range(0, max(1, len(text) - string_bytes + 1), PIECE_BYTES):
+        for offset in range(0, max(1, len(text) - string_bytes + 1), piece_bytes):
             if len(text) < string_bytes:
                 break
-            part = text[offset:offset + PIECE_BYTES + string_bytes - 1]
+            part = text[offset:offset + piece_bytes + string_bytes - 1]
             parts.append((number, offset, size, size + len(part), part))
             size += len(part)
-            if size >= PIECE_BYTES // 2:
+            if size >= piece_bytes // 2:
                 yield b"".join(p[4] for p in parts), np.array([p[:4] for p in parts])
                 parts, size = [], 0
     if parts:
@@ -71,9 +71,13 @@ def _gram_hashes(joined: bytes) -> np.ndarray:
     return mix(sixteen[:-16] * np.uint64(5) + sixteen[16:])
 
 
-def find_anchors(texts: list[bytes], string_bytes: int = STRING_BYTES):
-    """Yield arrays (text, position, hash) of all anchors, and (text, start, stop) of runs that repeat within themselves."""
-    for joined, parts in _pieces(texts, string_bytes):
+def find_anchors(texts: list[bytes], string_bytes: int = STRING_BYTES, piece_bytes: int = PIECE_BYTES):
+    """Yield arrays (text, position, hash) of all anchors, and (text, start, stop) of runs that repeat within themselves.
+
+    Every position of a text comes once, also where two of its pieces overlap.
+    """
+    last_text, last_positions = -1, np.zeros(0, np.int64)
+    for joined, parts in _pieces(texts, string_bytes, piece_bytes):
         hashes = _gram_hashes(joined)
         grams = len(hashes) - MAX_PERIOD
         periods, short = np.zeros(grams, np.int64), hashes.astype(np.uint32)
@@ -112,7 +116,10 @@ def find_anchors(texts: list[bytes], string_bytes: int = STRING_BYTES):
             run_spans = np.array([own[:, 0], begin, begin + length])
         anchor = np.unique(anchor)
         own = parts[np.searchsorted(parts[:, 2], anchor, side="right") - 1]
-        yield (own[:, 0], own[:, 1] + anchor - own[:, 2], hashes[anchor]), run_spans
+        text, position = own[:, 0], own[:, 1] + anchor - own[:, 2]
+        new = (text != last_text) | ~np.isin(position, last_positions)
+        last_text, last_positions = text[-1], position[text == text[-1]]
+        yield (text[new], position[new], hashes[anchor[new]]), run_spans
 
 
 def _batches(batches):
@@ -129,10 +136,10 @@ def _batches(batches):
             yield texts
 
 
-def _count_anchors(string_bytes: int):
+def _count_anchors(string_bytes: int, piece_bytes: int):
     def count(batches):
         for texts in _batches(batches):
-            hashes = [found[2] for found, _ in find_anchors(texts, string_bytes)]
+            hashes = [found[2] for found, _ in find_anchors(texts, string_bytes, piece_bytes)]
             if hashes:
                 values, times = np.unique(np.concatenate(hashes), return_counts=True)
                 yield pa.RecordBatch.from_pydict({"anchor": values.view(np.int64), "times": times})
@@ -140,7 +147,7 @@ def _count_anchors(string_bytes: int):
     return count
 
 
-def _surroundings(string_bytes: int, repeated: LocalFilter):
+def _surroundings(string_bytes: int, piece_bytes: int, repeated: LocalFilter):
     """The bytes on both sides of every anchor that may occur elsewhere; whole repeated runs have none."""
     names = ["anchor", "text_md5", "position", "stop", "left", "right"]
 
@@ -152,7 +159,7 @@ def _surroundings(string_bytes: int, repeated: LocalFilter):
                 seen[digest] += 1
                 if seen[digest] > 2:  # two copies of a text show that all of it repeats
                     texts[i] = b""
-            for (text, position, hashes), runs in find_anchors(texts, string_bytes):
+            for (text, position, hashes), runs in find_anchors(texts, string_bytes, piece_bytes):
                 may = np.flatnonzero(repeated.may_contain(hashes))
                 found = [(h, digests[t], p, p, texts[t][max(0, p - string_bytes):p][::-1], texts[t][p:p + string_bytes])
                          for h, t, p in zip(hashes[may].view(np.int64).tolist(), text[may].tolist(), position[may].tolist())]
@@ -264,7 +271,7 @@ def _cut(batches):
 
 
 def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                            string_bytes: int = STRING_BYTES) -> DataFrame:
+                            string_bytes: int = STRING_BYTES, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Remove every byte covered by a string of ``string_bytes`` bytes that also starts anywhere else.
 
     Texts are compared as UTF-8 bytes. A string may repeat in the same text,
@@ -275,15 +282,17 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     A null text is empty. Repeated rows are copies of each other, so all their
     strings repeat. Other columns are ignored; an empty table gives an empty
     result. The surroundings of one anchor meet in one task, each with 800
-    bytes; further copies of the same text are left out before.
+    bytes; further copies of the same text are left out before. Long texts are
+    searched in pieces of ``piece_bytes``, which bounds memory and leaves the
+    result as it is.
     """
     if string_bytes < 2 * (GRAM_BYTES + MAX_PERIOD):
         raise ValueError(f"string_bytes must be at least {2 * (GRAM_BYTES + MAX_PERIOD)}")
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    counted = rows.select("text").mapInArrow(_count_anchors(string_bytes), "anchor long, times long")
+    counted = rows.select("text").mapInArrow(_count_anchors(string_bytes, piece_bytes), "anchor long, times long")
     repeated = counted.groupBy(F.col("anchor").alias("key")).agg(F.sum("times").alias("times")).where("times > 1")
     around = rows.select("text").mapInArrow(
-        _surroundings(string_bytes, LocalFilter(repeated, FILTER_WORDS)),
+        _surroundings(string_bytes, piece_bytes, LocalFilter(repeated, FILTER_WORDS)),
         "anchor long, text_md5 binary, position long, stop long, left binary, right binary")
     spans = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _spans(string_bytes), "text_md5 binary, start long, stop long")

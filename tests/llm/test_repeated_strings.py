@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from shopframe.llm.repeated_strings import remove_repeated_strings
+from shopframe.llm.repeated_strings import PIECE_BYTES, remove_repeated_strings
 from shopframe.llm.suffix_sort import deep_shallow_sort
 
 SIZE = 130
@@ -42,12 +42,12 @@ def made_up_texts() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_matches_brute_force(spark, partitions):
+@pytest.mark.parametrize("partitions, piece_bytes", [(1, PIECE_BYTES), (7, PIECE_BYTES), (1, 300), (7, 200)])
+def test_matches_brute_force(spark, partitions, piece_bytes):
     texts = made_up_texts()
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept string").repartition(partitions)
-    got = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_strings(docs, string_bytes=SIZE).collect()}
+    got = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_strings(docs, string_bytes=SIZE, piece_bytes=piece_bytes).collect()}
     want = brute_force([(t or "").encode() for t in texts])
     assert [got[i] for i in range(len(texts))] == want
 
