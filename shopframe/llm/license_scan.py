@@ -2,11 +2,14 @@
 
 A text compresses better when the compressor already knows its wording. Lines
 with words typical of licenses, and what lies between them, form candidate
-blocks. Each block is compressed with every known wording as a raw zstandard
-dictionary, and the wordings are ranked by the bytes they save. Those that save
-enough are then compared with the block word by word; only a wording that the
-block holds with hardly any difference is reported, so "CC BY" is not taken for
-"CC BY-NC", nor version 2 for version 3.
+blocks. Short overlapping pieces of each block are compressed with the known
+wordings as raw zstandard dictionaries, and the wordings are ranked by the bytes
+they save on any piece; on a long block as a whole the saving would be lost.
+
+Only a wording that the block holds with hardly any difference, word by word, is
+reported, so "CC BY" is not taken for "CC BY-NC", nor version 2 for version 3.
+The saving never decides whether a wording is compared. Left out are only
+wordings of which the block lacks more words than may differ.
 """
 
 from __future__ import annotations
@@ -25,8 +28,8 @@ from shopframe.llm.license_templates import TEMPLATES
 CUES = r"(?i)licen[cs]e|copyright|creative commons|free of charge|redistribut|permission to use|general public"
 #: Lines before and after a cue that belong to its block; blocks that would touch are one.
 NEAR_LINES = 4
-#: Bytes that a wording must save at least to be compared word by word.
-MIN_SAVED = 8
+#: Bytes of the pieces that are compressed; they are longer for wordings of more than half of it.
+PIECE_BYTES = 400
 #: Share of a wording's words that may be missing, added or replaced.
 MAX_DIFFERENCE = 0.05
 
@@ -70,22 +73,29 @@ class LicenseMatcher:
         self.names = [name for name, _ in templates]
         self.words = [_words(wording) for _, wording in templates]
         self.plain = zstandard.ZstdCompressor(level=3)
+        self.known = [_plain(wording).encode() for _, wording in templates]
         self.knowing = [zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            _plain(wording).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, wording in templates]
+            known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for known in self.known]
+
+    def saved_bytes(self, i: int, data: bytes) -> int:
+        """Most bytes that knowing wording ``i`` saves on a piece of ``data``; some piece holds each occurrence whole."""
+        step = max(PIECE_BYTES // 2, len(self.known[i]))
+        pieces = (data[at:at + 2 * step] for at in range(0, max(1, len(data) - step), step))
+        return max(len(self.plain.compress(piece)) - len(self.knowing[i].compress(piece)) for piece in pieces)
 
     def matches(self, block: str) -> list[tuple[str, int, int]]:
         """License, bytes saved and differing words of each confirmed wording, the best of each license first."""
         data, words = _plain(block).encode(), _words(block)
-        alone = len(self.plain.compress(data))
-        saved = [alone - len(compressor.compress(data)) for compressor in self.knowing]
+        present, confirmed = set(words), []
+        for i, wording in enumerate(self.words):
+            allowed = MAX_DIFFERENCE * len(wording)
+            if len(set(wording) - present) <= allowed:
+                differing = word_differences(wording, words)
+                if differing <= allowed:
+                    confirmed.append((self.names[i], self.saved_bytes(i, data), differing))
         found: dict[str, tuple[str, int, int]] = {}
-        for i in sorted(range(len(saved)), key=lambda i: -saved[i]):
-            if saved[i] < MIN_SAVED:
-                break
-            if self.names[i] not in found:
-                differing = word_differences(self.words[i], words)
-                if differing <= MAX_DIFFERENCE * len(self.words[i]):
-                    found[self.names[i]] = (self.names[i], saved[i], differing)
+        for match in sorted(confirmed, key=lambda match: -match[1]):
+            found.setdefault(match[0], match)
         return list(found.values())
 
 

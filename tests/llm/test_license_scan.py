@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 from shopframe.llm.license_scan import find_licenses, word_differences
 from shopframe.llm.license_templates import TEMPLATES
 from tests.llm.odd_rows import documents, odd_texts
@@ -16,6 +18,15 @@ def test_every_wording_is_found_inside_other_text(spark):
     assert all(names == {TEMPLATES[i][0]} for i, names in cc.items())
 
 
+def test_wordings_are_found_in_long_lines(spark):
+    random.seed(4)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    prose = lambda n: " ".join("".join(random.choices(letters, k=random.randint(2, 9))) for _ in range(n))
+    texts = [(i, f"{prose(1500)} {wording} {prose(1500)}") for i, (_, wording) in enumerate(TEMPLATES)]
+    found = {(r.doc_id, r.license) for r in find_licenses(documents(spark, texts)).collect()}
+    assert {(i, name) for i, (name, _) in enumerate(TEMPLATES)} <= found
+
+
 def test_altered_wording_is_reported_without_license(spark):
     texts = [(1, "This work is licensed under the GNU General Public License, version 7."), (2, "The driver lost his licence."),
              (3, "Released under the MIT License."), (3, "Released under the MIT License.")]
