@@ -7,7 +7,8 @@ wordings as raw zstandard dictionaries, and the wordings are ranked by the bytes
 they save on any piece; on a long block as a whole the saving would be lost.
 
 Only a wording that the block holds with hardly any difference, word by word, is
-reported, so "CC BY" is not taken for "CC BY-NC", nor version 2 for version 3.
+reported, so "CC BY" is not taken for "CC BY-NC". Names and versions must agree
+entirely: one word tells the Lesser from the plain GPL, or version 2 from version 3.
 The saving never decides whether a wording is compared. Left out are only
 wordings of which the block lacks more words than may differ.
 """
@@ -32,6 +33,8 @@ NEAR_LINES = 4
 PIECE_BYTES = 400
 #: Share of a wording's words that may be missing, added or replaced.
 MAX_DIFFERENCE = 0.05
+#: Parts of a wording that tell licenses apart; in these no word may be missing, added or replaced.
+_TELLING = re.compile(r"\bgnu .*?public license\b|\b(?:version|v) [\d.]+(?!\S)")
 
 
 def _plain(text: str) -> str:
@@ -39,18 +42,34 @@ def _plain(text: str) -> str:
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(r"[^\W_]+(?:[-./][^\W_]+)*", text.lower())
+    """Lower-case words; version 2.0 is version 2."""
+    return [word.removesuffix(".0") for word in re.findall(r"[^\W_]+(?:[-./][^\W_]+)*", text.lower())]
+
+
+def telling_parts(wording: list[str]) -> list[int]:
+    """For each word the number of the telling part that it belongs to, from 1, or 0."""
+    text, parts = " ".join(wording), [0] * len(wording)
+    for number, part in enumerate(_TELLING.finditer(text), 1):
+        first, count = text.count(" ", 0, part.start()), part[0].count(" ") + 1
+        parts[first:first + count] = [number] * count
+    return parts
 
 
 def word_differences(wording: list[str], block: list[str]) -> int:
-    """Fewest words to add, drop or replace to find ``wording`` somewhere inside ``block``."""
+    """Fewest words to add, drop or replace to find ``wording`` somewhere inside ``block``.
+
+    More than ``wording`` has if a telling part of it would have to change.
+    """
+    parts, never = telling_parts(wording), len(wording) + 1
     known = {word: i for i, word in enumerate(dict.fromkeys(wording))}
     codes = np.fromiter((known.get(word, -1) for word in block), np.int64, len(block))
     steps = np.arange(len(block) + 1)
     cost = np.zeros(len(block) + 1, np.int64)
-    for word in wording:
-        replaced = np.append(cost[0] + 1, np.minimum(cost[:-1] + (codes != known[word]), cost[1:] + 1))
-        cost = np.minimum.accumulate(replaced - steps) + steps
+    for word, part, following in zip(wording, parts, [*parts[1:], 0]):
+        change = never if part else 1
+        added = steps * (never if part and part == following else 1)
+        replaced = np.append(cost[0] + change, np.minimum(cost[:-1] + change * (codes != known[word]), cost[1:] + change))
+        cost = np.minimum.accumulate(replaced - added) + added
     return int(cost.min())
 
 

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from shopframe.llm.license_scan import find_licenses, word_differences
+from shopframe.llm.license_scan import LicenseMatcher, find_licenses, word_differences
 from shopframe.llm.license_templates import TEMPLATES
 from tests.llm.odd_rows import documents, odd_texts
 
@@ -27,6 +27,19 @@ def test_wordings_are_found_in_long_lines(spark):
     assert {(i, name) for i, (name, _) in enumerate(TEMPLATES)} <= found
 
 
+def test_no_wording_is_taken_for_another_license():
+    matcher = LicenseMatcher(TEMPLATES)
+    assert [{match[0] for match in matcher.matches(wording)} for _, wording in TEMPLATES] == [{name} for name, _ in TEMPLATES]
+
+
+def test_only_words_that_do_not_tell_licenses_apart_may_differ():
+    matcher = LicenseMatcher(TEMPLATES)
+    notice = next(wording for name, wording in TEMPLATES if name == "GPL-3.0" and "program" in wording)
+    names = lambda old, new: [match[0] for match in matcher.matches(notice.replace(old, new))]
+    assert names("This program", "Seaweed") == names("version 3", "version 3.0") == ["GPL-3.0"]
+    assert names("version 3", "version 7") == names("GNU General", "GNU Greater General") == names("version 3 ", "") == []
+
+
 def test_altered_wording_is_reported_without_license(spark):
     texts = [(1, "This work is licensed under the GNU General Public License, version 7."), (2, "The driver lost his licence."),
              (3, "Released under the MIT License."), (3, "Released under the MIT License.")]
