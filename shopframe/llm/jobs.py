@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.llm import (decontamination, exact_dedup, license_scan, line_dedup, ppm_scoring, repeated_strings,
-                           simhash_dedup, source_mixing, toxicity, warc_archive)
+                           simhash_dedup, source_mixing, token_alignment, toxicity, warc_archive)
 from shopframe.llm.text_columns import stored
 from shopframe.session import work_path
 from shopframe.sources.tables import read_table
@@ -82,3 +84,14 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of all ``documents`` that repeat three or more earlier ones in a row, and a digest of what is left."""
     cut = line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "line_report.*", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer lie over each other in all ``documents``.
+
+    The tokenizer files lie in ``tokenizer_dir``, by default the folder named by TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(read_table(spark, data_dir, "documents"),
+                                        os.path.join(folder, "byte_bpe_50k.json"),
+                                        os.path.join(folder, "piece_bpe_32k.model"))
