@@ -123,7 +123,8 @@ def derive_amounts(df: DataFrame, seed: int = 42) -> DataFrame:
 
 
 def clean_catalogue(listings: DataFrame, order_by="line_no", seed: int = 42,
-                    min_rating: float = 4.0, min_price: float = 1000, median: Column | None = None) -> DataFrame:
+                    min_rating: float = 4.0, min_price: float = 1000, median: Column | None = None,
+                    keep_order: bool = False) -> DataFrame:
     """The whole cleaning: one cleaned row per well-rated premium product.
 
     Stages, in order: the exact median of all present ratings fills missing
@@ -131,14 +132,15 @@ def clean_catalogue(listings: DataFrame, order_by="line_no", seed: int = 42,
     in the filter); missing ratings_count becomes 0; rows missing title or
     initial_price are dropped; rating >= 4.0 and initial_price > 1000 are kept;
     the first row per product_id in file order survives; price, a seeded
-    quantity and the total amount are added.
+    quantity and the total amount are added. ``keep_order`` puts the columns
+    ``order_by`` in front of the cleaned ones.
     """
     keep = [order_by] if isinstance(order_by, str) else list(order_by)
     cleaned = (listings.transform(impute_and_filter, min_rating, min_price, median)
                        .transform(select_columns, CATALOGUE_COLUMNS, keep)
                        .transform(dedup_keep_first, ("product_id",), order_by)
                        .transform(derive_amounts, seed))
-    return cleaned.select(*CLEANED_COLUMNS)
+    return cleaned.select(*(keep if keep_order else []), *CLEANED_COLUMNS)
 
 
 def cleaning_funnel(listings: DataFrame, min_rating: float = 4.0, min_price: float = 1000,
@@ -168,3 +170,26 @@ def cleaning_funnel(listings: DataFrame, min_rating: float = 4.0, min_price: flo
         for name, cols in stages
     ])
     return counts.select(F.inline(rows))
+
+
+def refresh_catalogue(current: DataFrame, delivered: DataFrame, delivered_order=("file_name", "record_no"),
+                      current_order: str | None = "line_no") -> DataFrame:
+    """``current`` brought up to date with ``delivered`` listings: one row per product id found in either.
+
+    The first row of a product counts on each side (``current_order`` None:
+    every product has one row already), and a delivered row replaces the
+    current one whole, missing values included. Rows without a product id are
+    left out; a NaN rating becomes null. ``change`` says whether a product was
+    'added', 'updated' or 'kept'.
+    """
+    values = ["title", "rating", "ratings_count", "initial_price", "final_price", "category", "seller"]
+
+    def listed(df: DataFrame, order, name: str) -> DataFrame:
+        rows = df.where(F.col("product_id").isNotNull())
+        rows = dedup_keep_first(rows, order_by=order) if order else rows
+        return rows.select("product_id", F.struct(*[(present(c) if c == "rating" else F.col(c)).alias(c) for c in values]).alias(name))
+
+    both = listed(current, current_order, "old").join(listed(delivered, delivered_order, "new"), "product_id", "full")
+    change = F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "added").otherwise("updated")
+    return both.select("product_id", F.when(F.col("new").isNotNull(), F.col("new")).otherwise(F.col("old")).alias("row"),
+                       change.alias("change")).select("product_id", "row.*", "change")

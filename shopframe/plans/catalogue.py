@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopframe.functions.stats import exact_median
 from shopframe.operators import catalogue_cleaning as cleaning
@@ -12,7 +13,7 @@ from shopframe.operators import catalogue_profiling as profiling
 from shopframe.operators import catalogue_reports as summaries
 from shopframe.operators import rating_model
 from shopframe.session import remove_own_folder, work_path
-from shopframe.sources import csv_files
+from shopframe.sources import csv_files, export_types
 from shopframe.sources import listing_exports as exports
 from shopframe.sources.tables import PRODUCT_LISTINGS_SCHEMA, listing_files, product_listings
 
@@ -225,3 +226,29 @@ def clean_product_catalogue(spark: SparkSession, data_dir: str, output: str | No
     return csv_files.read_csv(spark, target, CLEANED_SCHEMA)
 
 
+def export_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file and column: the type that a reader without a schema would infer, and its missing fields."""
+    folder = work_path(spark, "typed_exports", fresh=True)
+    result = export_types.infer_export_types(spark, listing_files(spark, data_dir), folder).checkpoint(eager=True)
+    remove_own_folder(spark, folder)
+    return result
+
+
+def catalogue_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring the catalogue up to date with the delivered exports and write it as a table, replacing earlier output."""
+    target = output or work_path(spark, "refreshed_catalogue")
+    records, scratch = _exported_records(spark, data_dir)
+    cleaning.refresh_catalogue(product_listings(spark, data_dir), records).write.mode("overwrite").parquet(target)
+    for folder in scratch:
+        remove_own_folder(spark, folder)
+    return spark.read.parquet(target)
+
+
+def catalogue_handover_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the cleaned catalogue as one CSV file in catalogue order and return it read back, with ``record_no`` from 1."""
+    target = output or f"{work_path(spark, 'catalogue_handover')}.csv"
+    cleaned = cleaning.clean_catalogue(product_listings(spark, data_dir), order_by="line_no", keep_order=True)
+    csv_files.write_csv_file(cleaned, target, order_by="line_no")
+    # Records with line breaks keep Spark from splitting the file, so its rows are numbered in order.
+    record_no = (F.monotonically_increasing_id() + 1).alias("record_no")
+    return csv_files.read_csv(spark, target, CLEANED_SCHEMA).select(record_no, "*")

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopframe.operators import approximate, churn_model, recommendations
+from shopframe.operators import approximate, churn_model, recommendations, sales_monitoring
 from shopframe.operators import customer_analytics as analytics
 from shopframe.operators import sales_audits as audits
 from shopframe.operators import sales_reports as reports
@@ -77,3 +77,5 @@ repeat_customer_rate = _over_order_lines(analytics.repeat_customer_rate)
 returns_by_category = _over_order_lines(reports.returns_by_category)
 customer_churn_prediction = _over_order_lines(churn_model.customer_churn_prediction)
 product_recommendations = _over_order_lines(recommendations.product_recommendations)
+daily_sales_anomalies = _over_order_lines(sales_monitoring.daily_sales_anomalies)
+product_abc_classes = _over_order_lines(sales_monitoring.product_abc_classes)

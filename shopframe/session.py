@@ -74,6 +74,34 @@ def list_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
 
 
+def concatenate_files(spark: SparkSession, sources: list[str], target: str) -> None:
+    """Write the bytes of all ``sources``, one after another, to the new file ``target``."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    file_system, target_path = _file_system(spark, target)
+    out = file_system.create(target_path, False)
+    try:
+        for source in sources:
+            source_system, source_path = _file_system(spark, source)
+            part = source_system.open(source_path)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, out, conf, False)
+            finally:
+                part.close()
+    finally:
+        out.close()
+
+
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give the file ``source`` the name ``target``, in place of a file that has it."""
+    context = spark.sparkContext
+    options = context._gateway.new_array(context._jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = context._jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    _, source_path = _file_system(spark, source)
+    _, target_path = _file_system(spark, target)
+    files = context._jvm.org.apache.hadoop.fs.FileContext.getFileContext(source_path.toUri(), context._jsc.hadoopConfiguration())
+    files.rename(source_path, target_path, options)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run (never a path it was given)."""
     file_system, hadoop_path = _file_system(spark, path)

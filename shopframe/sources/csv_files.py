@@ -9,10 +9,14 @@ the target before.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
+from shopframe.session import concatenate_files, list_folders, remove_own_folder, replace_file, work_path
+
 READ_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -52,23 +56,49 @@ def _field_text(field: StructField) -> Column:
     return F.coalesce(F.when(text.rlike(r'[",\r\n]|^\s|\s$|^$'), quoted).otherwise(text), F.lit(""))
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, order_by: str | None = None) -> str:
-    """Write ``df`` as CSV with a header and no index column, replacing old output.
+def _header(fields: list[StructField]) -> str:
+    return ",".join(f.name if not set(f.name) & set('",\r\n') else '"' + f.name.replace('"', '""') + '"' for f in fields)
 
-    ``single_file`` writes one file through one task; leave it off for large
-    tables. Its rows are sorted by the column ``order_by``, which is not written.
-    """
-    fields = [field for field in df.schema.fields if field.name != order_by]
-    line = F.concat_ws(",", *[_field_text(field) for field in fields])
-    if single_file:
-        df = df.coalesce(1)
-    if order_by:
-        df = df.sortWithinPartitions(order_by)
-    header = ",".join(f.name if not set(f.name) & set('",\r\n') else '"' + f.name.replace('"', '""') + '"' for f in fields)
+
+def _line(fields: list[StructField]) -> Column:
+    return F.concat_ws(",", *[_field_text(field) for field in fields]).alias("line")
+
+
+def _write_lines(lines: DataFrame, path: str) -> None:
+    """Write one file per partition, whatever limit the session sets on the rows of a file."""
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+
+
+def write_csv(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a folder of CSV files with a header each and no index column, replacing old output."""
+    fields = df.schema.fields
+    line = _line(fields)
     # The first row of each partition, and so of each file, brings the header along.
     first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
-    df.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("line")).write.mode(
-        "overwrite").text(path)
+    _write_lines(df.select(F.when(first, F.concat(F.lit(_header(fields) + "\n"), line)).otherwise(line).alias("line")), path)
+    spark = df.sparkSession
+    if spark.read.text(path).isEmpty():
+        _write_lines(spark.range(1, numPartitions=1).select(F.lit(_header(fields)).alias("line")), path)
+    return path
+
+
+def write_csv_file(df: DataFrame, path: str, order_by: str) -> str:
+    """Write ``df`` as the one CSV file ``path``, its rows in the order of the column ``order_by``, which is not written.
+
+    Spark sorts and writes the lines in parts, in parallel. These are then
+    copied one after another into a file beside ``path``, a buffer at a time,
+    which takes the place of an earlier ``path`` only when it is complete.
+    """
+    spark = df.sparkSession
+    fields = [field for field in df.schema.fields if field.name != order_by]
+    parts, unfinished = work_path(spark, "csv_parts", fresh=True), f"{path}.{uuid.uuid4().hex[:12]}.unfinished"
+    _write_lines(df.orderBy(order_by).select(_line(fields)), f"{parts}/rows")
+    _write_lines(spark.range(1, numPartitions=1).select(F.lit(_header(fields)).alias("line")), f"{parts}/header")
+    # Parts are numbered in sorting order, with at least five digits.
+    rows = sorted(list_folders(spark, f"{parts}/rows/part-*"), key=lambda name: int(name.rsplit("/part-", 1)[1].split("-")[0]))
+    concatenate_files(spark, [*list_folders(spark, f"{parts}/header/part-*"), *rows], unfinished)
+    replace_file(spark, unfinished, path)
+    remove_own_folder(spark, parts)
     return path
 
 

@@ -24,30 +24,18 @@ from pyspark.sql import functions as F
 from shopframe.functions.hashing import seeded_int
 from shopframe.functions.stats import histogram_median
 from shopframe.operators.catalogue_cleaning import CLEANED_COLUMNS
+from shopframe.session import remove_own_folder, work_path
 from shopframe.sources import listing_exports as exports
 from shopframe.streaming.runner import read_partials, run_available, write_batch_partition
 
-_RAW_SCHEMA = ", ".join(f"`{c}` string" for c in exports.EXPORT_COLUMNS) + ", _corrupt_record string, file_name string"
 _CANDIDATE_SCHEMA = ("file_name string, record_no bigint, product_id bigint, title string, rating double, "
                      "ratings_count bigint, initial_price bigint, category string, kind string")
 
 
 def export_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 100) -> DataFrame:
-    """Raw records of export files landing below ``landing_dir`` (folders ``file_name=<name>``)."""
-    return (spark.readStream.schema(_RAW_SCHEMA)
-            .option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .csv(landing_dir))
-
-
-def _typed(batch: DataFrame) -> DataFrame:
-    positioned = batch.withColumn("_pos", F.monotonically_increasing_id())
-    in_file = Window.partitionBy("file_name").orderBy("_pos")
-    raw = positioned.select("file_name", F.row_number().over(in_file).cast("bigint").alias("record_no"),
-                            *exports.EXPORT_COLUMNS, F.col("_corrupt_record").isNotNull().alias("bad_field_count"))
-    return exports.type_records(raw)
+    """Export files landing below ``landing_dir`` (folders ``file_name=<name>``), each one row with its ``content``."""
+    return (spark.readStream.schema("content string, file_name string").option("wholetext", True)
+            .option("maxFilesPerTrigger", files_per_batch).text(landing_dir))
 
 
 def streaming_catalogue_clean(spark: SparkSession, landing_dir: str, state_dir: str, min_rating: float = 4.0,
@@ -56,7 +44,9 @@ def streaming_catalogue_clean(spark: SparkSession, landing_dir: str, state_dir:
     hist_path, cand_path = f"{state_dir}/rating_histogram", f"{state_dir}/candidates"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = _typed(batch).persist()
+        # Unpacked and parsed like any other exports, so mixed line ends and byte-order marks read the same.
+        unpacked = exports.unpack_exports(batch, work_path(spark, "landed_exports", fresh=True))
+        records = exports.scan_exports(spark, unpacked).persist()
         write_batch_partition(records.where(F.col("rating").isNotNull()).groupBy("rating").agg(
             F.count(F.lit(1)).alias("n")), hist_path, batch_id)
         eligible = records.where(F.col("title").isNotNull() & F.col("initial_price").isNotNull()
@@ -70,6 +60,7 @@ def streaming_catalogue_clean(spark: SparkSession, landing_dir: str, state_dir:
                                             "ratings_count", "initial_price", "category", "kind"),
                               cand_path, batch_id)
         records.unpersist()
+        remove_own_folder(spark, unpacked)
 
     run_available(export_stream(spark, landing_dir, files_per_batch), f"{state_dir}/checkpoint", handle)
 

@@ -266,10 +266,9 @@ def test_written_fields_are_quoted_where_needed(spark, work_dir):
     # Made-up text with every character that needs quotes.
     texts = [" edge", "edge ", "a,b", 'say "x"', "two\nlines", "", None, "plain", "\ttab"]
     df = spark.createDataFrame([(i, t, -i) for i, t in enumerate(texts)], "id int, t string, place int")
-    target = os.path.join(work_dir.replace("file:", ""), "quoted")
-    csv_files.write_csv(df, target, single_file=True, order_by="place")
-    (part,) = [name for name in os.listdir(target) if name.startswith("part-")]
-    with open(os.path.join(target, part), newline="") as f:
+    target = os.path.join(work_dir.replace("file:", ""), "quoted.csv")
+    csv_files.write_csv_file(df, target, order_by="place")
+    with open(target, newline="") as f:
         lines = f.read()
     assert lines == ('id,t\n8,"\ttab"\n7,plain\n6,\n5,""\n4,"two\nlines"\n3,"say ""x"""\n2,"a,b"\n1,"edge "\n0," edge"\n')
     back = csv_files.read_csv(spark, target, "id int, t string").orderBy("id").collect()

@@ -132,7 +132,11 @@ def test_incremental_load_stream(spark, work_dir, arrivals):
 
 def test_catalogue_stream_equals_batch(spark, work_dir):
     data = table_dir("sf0.01")
-    files = listing_files(spark, data)
+    # Two made-up exports that mix line ends.
+    line = "{0},Brand {0},4.9,10,{0},{0},c,s"
+    mixed = [(f"exports/{name}.csv", ",".join(listing_exports.EXPORT_COLUMNS) + first + "\r\n".join(map(line.format, ids)) + last)
+             for name, first, last, ids in (("000/m", "\n", "\n", range(90001, 90009)), ("999/m", "\r\n", "\n1\n", range(90005, 90012)))]
+    files = listing_files(spark, data).unionByName(spark.createDataFrame(mixed, "file_name string, content string"))
     names = sorted(r[0] for r in files.select("file_name").collect())
     root = tempfile.mkdtemp(prefix="catalogue-", dir=work_dir.replace("file:", ""))
     half = len(names) // 2
@@ -145,4 +149,5 @@ def test_catalogue_stream_equals_batch(spark, work_dir):
         spark, listing_exports.unpack_exports(files, f"{root}/all"))
     records = spark.createDataFrame(records.collect(), records.schema)
     want = catalogue_cleaning.clean_catalogue(records, order_by=["file_name", "record_no"])
+    assert want.where("product_id between 90001 and 90011").count() == 11
     assert sorted(rows(got), key=str) == sorted(rows(want), key=str)
