@@ -72,7 +72,7 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all ``pages`` to WARC archives in the shared work folder and report what they hold."""
     pages, folder = read_table(spark, data_dir, "pages"), work_path(spark, "page_archives", fresh=True)
     warc_archive.write_archives(pages, folder)
-    records = stored(warc_archive.read_archives(spark, folder).drop("payload", "url").withColumn(
+    records = stored(warc_archive.read_archives(spark, folder, payloads=False).drop("url").withColumn(
         "page_id", F.col("page_id").cast(pages.schema["page_id"].dataType)))
     responses = records.where("record_type = 'response'").select(
         F.col("record_id").alias("refers_to"), F.col("page_id").alias("response_page"))
