@@ -33,7 +33,7 @@ FREQUENT = 1 << 18
 #: Texts are handled in portions of about so many characters.
 PORTION = 1 << 22
 #: Stretches that a task remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 450_000
 #: Stretches that are encoded in one call.
 TOGETHER = 100
 
