@@ -46,22 +46,24 @@ def customer_rfm_segments(lines: DataFrame) -> DataFrame:
     return scored.select("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
-def product_pair_affinity(lines: DataFrame, min_orders: int = 2, slices: int = 8) -> DataFrame:
+def product_pair_affinity(lines: DataFrame, min_orders: int = 2, slice_products: int = 500) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` orders.
 
     The table is read once into distinct (order, product) pairs, so a product
     twice in one order counts once. Products in fewer than ``min_orders``
     orders cannot reach the bound with any partner and are dropped before the
-    self-join. One side of it is dealt over ``slices`` keys per order, so the
-    pairs of a very large order are made in several tasks.
+    self-join. An order of more than ``slice_products`` products is dealt over as
+    many keys as it fills, so its pairs are made in several tasks.
     """
     baskets = lines.where(non_empty("order_id") & non_empty("product_id")).select(
         "order_id", "product_id").distinct().checkpoint(eager=True)
     popular = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
     kept = baskets.join(popular, "product_id")
-    a = kept.select("order_id", F.pmod(F.xxhash64("product_id"), F.lit(slices)).alias("slice"),
+    large = baskets.groupBy("order_id").agg(F.ceil(F.count("*") / slice_products).alias("n")).where("n > 1")
+    kept = kept.join(large, "order_id", "left").withColumn("slices", F.coalesce("n", F.lit(1).cast("bigint")))
+    a = kept.select("order_id", F.pmod(F.xxhash64("product_id"), F.col("slices")).alias("slice"),
                     F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a"))
-    b = kept.select("order_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(slices - 1))).alias("slice"),
+    b = kept.select("order_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)).alias("slice"),
                     F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b"))
     pairs = a.join(b, ["order_id", "slice"]).where(F.col("product_a") < F.col("product_b"))
     return pairs.groupBy("product_a", "product_b").agg(

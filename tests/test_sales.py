@@ -163,6 +163,8 @@ def test_pair_affinity_matches_brute_force(spark, lines_pdf):
         pair_orders.update(combinations(items, 2))
     want = {p: (c, product_orders[p[0]], product_orders[p[1]]) for p, c in pair_orders.items() if c >= 2}
     assert got == want
+    dealt = customer_analytics.product_pair_affinity(order_lines(spark, table_dir("sf0.01")), slice_products=2)
+    assert {(r.product_a, r.product_b): tuple(r)[2:] for r in dealt.collect()} == want
 
 
 def test_quality_gate_and_loads(spark):
