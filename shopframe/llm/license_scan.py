@@ -6,11 +6,12 @@ blocks. Short overlapping pieces of each block are compressed with the known
 wordings as raw zstandard dictionaries, and the wordings are ranked by the bytes
 they save on any piece; on a long block as a whole the saving would be lost.
 
-Only a wording that the block holds with hardly any difference, word by word, is
-reported, so "CC BY" is not taken for "CC BY-NC". Names and versions must agree
-entirely: one word tells the Lesser from the plain GPL, or version 2 from version 3.
-The saving never decides whether a wording is compared. Left out are only
-wordings of which the block lacks more words than may differ.
+In this order the wordings are compared with the block word by word. One that the
+block holds with hardly any difference is confirmed and takes the words it covers.
+A passage that resembles several wordings therefore goes to the one that explains
+most of it. Names and versions must agree entirely: one word tells the Lesser from
+the plain GPL, or version 2 from version 3. Wordings that the block holds exactly
+come first and are always reported, however little they save.
 """
 
 from __future__ import annotations
@@ -55,8 +56,8 @@ def telling_parts(wording: list[str]) -> list[int]:
     return parts
 
 
-def word_differences(wording: list[str], block: list[str]) -> int:
-    """Fewest words to add, drop or replace to find ``wording`` somewhere inside ``block``.
+def word_differences(wording: list[str], block: list[str]) -> np.ndarray:
+    """Fewest words to add, drop or replace to find ``wording`` in ``block``, for each number of block words it ends after.
 
     More than ``wording`` has if a telling part of it would have to change.
     """
@@ -70,7 +71,7 @@ def word_differences(wording: list[str], block: list[str]) -> int:
         added = steps * (never if part and part == following else 1)
         replaced = np.append(cost[0] + change, np.minimum(cost[:-1] + change * (codes != known[word]), cost[1:] + change))
         cost = np.minimum.accumulate(replaced - added) + added
-    return int(cost.min())
+    return cost
 
 
 def candidate_blocks(text: str) -> list[tuple[int, int, str]]:
@@ -105,17 +106,23 @@ class LicenseMatcher:
     def matches(self, block: str) -> list[tuple[str, int, int]]:
         """License, bytes saved and differing words of each confirmed wording, the best of each license first."""
         data, words = _plain(block).encode(), _words(block)
-        present, confirmed = set(words), []
-        for i, wording in enumerate(self.words):
-            allowed = MAX_DIFFERENCE * len(wording)
-            if len(set(wording) - present) <= allowed:
-                differing = word_differences(wording, words)
-                if differing <= allowed:
-                    confirmed.append((self.names[i], self.saved_bytes(i, data), differing))
+        present, text = set(words), f" {' '.join(words)} "
+        possible = [i for i, wording in enumerate(self.words) if len(set(wording) - present) <= MAX_DIFFERENCE * len(wording)]
+        exact = {i for i in possible if f" {' '.join(self.words[i])} " in text}
+        saved = {i: self.saved_bytes(i, data) for i in possible}
+        taken = np.zeros(len(words), bool)
         found: dict[str, tuple[str, int, int]] = {}
-        for match in sorted(confirmed, key=lambda match: -match[1]):
-            found.setdefault(match[0], match)
-        return list(found.values())
+        for i in sorted(possible, key=lambda i: (i not in exact, -saved[i])):
+            size, differing = len(self.words[i]), word_differences(self.words[i], words)
+            ends = np.flatnonzero(differing <= MAX_DIFFERENCE * size)
+            starts, taken_before = np.maximum(ends - size, 0), np.append(0, np.cumsum(taken))
+            free = 2 * (taken_before[ends] - taken_before[starts]) < size
+            if i in exact or free.any():
+                best = differing[ends if i in exact else ends[free]].min()
+                found.setdefault(self.names[i], (self.names[i], saved[i], int(best)))
+            for start, end in zip(starts[free], ends[free]):
+                taken[start:end] = True
+        return sorted(found.values(), key=lambda match: -match[1])
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

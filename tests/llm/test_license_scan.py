@@ -48,9 +48,24 @@ def test_altered_wording_is_reported_without_license(spark):
     assert find_licenses(documents(spark, [])).collect() == []
 
 
+def test_a_passage_goes_to_the_wording_that_saves_most(monkeypatch):
+    # Made-up wordings: the second differs from the first in one word, the text from both.
+    first = ("Anyone may copy share change and sell this work in whole or in part without asking as long as every copy names "
+             "its authors and carries this license and nobody may hold them to account for any loss that comes from its use")
+    second = first.replace("sell", "rent")
+    matcher = LicenseMatcher([("First", first), ("Second", second)])
+    names = lambda text: [match[0] for match in matcher.matches(text)]
+    assert names(second.replace("asking", "payment")) == ["Second"]
+    assert names(first.replace("asking", "payment")) == ["First"]
+    assert names(second) == ["Second"] and names(first) == ["First"]
+    assert sorted(names(f"{first}\n{second}")) == ["First", "Second"]
+    monkeypatch.setattr(matcher, "saved_bytes", lambda i, data: 0)
+    assert names(second.replace("asking", "payment")) == ["First"]
+
+
 def test_word_differences():
-    wording = "a b c d".split()
-    assert word_differences(wording, "x a b c d y".split()) == 0
-    assert word_differences(wording, "a b x c d".split()) == 1
-    assert word_differences(wording, "a c d".split()) == 1
-    assert word_differences(wording, []) == 4
+    fewest = lambda block: word_differences("a b c d".split(), block.split()).min()
+    assert fewest("x a b c d y") == 0
+    assert fewest("a b x c d") == 1
+    assert fewest("a c d") == 1
+    assert fewest("") == 4
