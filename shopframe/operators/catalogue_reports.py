@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopframe.functions.measures import exact_mean, share
+from shopframe.functions.measures import exact_mean, percent_of, share
 from shopframe.functions.stats import grouped_exact_median, present
 from shopframe.functions.text import strip_edges
 
@@ -95,3 +95,26 @@ def duplicate_listing_report(listings: DataFrame) -> DataFrame:
         F.max("initial_price").alias("max_price"),
     )
     return grouped.where(F.col("listing_count") >= 2)
+
+
+def seller_price_comparison(listings: DataFrame) -> DataFrame:
+    """Each seller's lowest prices against the lowest that other sellers ask for the same products.
+
+    Only the cheapest seller of a product has the second lowest offer as rival,
+    all others have the lowest, so two small aggregates per product replace a
+    comparison of all its sellers. Listings without product, seller or price are
+    left out. The gap is null for sellers that share no product.
+    """
+    offers = listings.where("product_id is not null and seller is not null and final_price is not null").groupBy(
+        "product_id", "seller").agg(F.min("final_price").alias("offer"))
+    lowest = offers.groupBy("product_id").agg(F.min(F.struct("offer", "seller")).alias("lowest"))
+    placed = offers.join(lowest, "product_id").withColumn("leads", F.col("seller") == F.col("lowest.seller"))
+    second = placed.where(~F.col("leads")).groupBy("product_id").agg(F.min("offer").alias("second"))
+    # A product without a second offer has one seller, who leads and gets no rival.
+    rival = F.when(F.col("leads"), F.col("second")).otherwise(F.col("lowest.offer"))
+    compared = placed.join(second, "product_id", "left").withColumn("rival", rival.cast("decimal(20,0)"))
+    gap = F.when(F.col("rival").isNotNull(), F.col("offer") - F.col("rival"))
+    return compared.groupBy("seller").agg(
+        F.count(F.lit(1)).alias("product_count"), F.count("rival").alias("shared_count"),
+        F.count_if(F.col("offer") <= F.col("rival")).alias("cheapest_count"),
+        percent_of(F.sum(gap), F.sum("rival")).alias("price_gap_percentage"))

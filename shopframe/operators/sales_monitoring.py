@@ -1,10 +1,10 @@
-"""Watching the sales: unusual days per category, and products classed by what they bring in."""
+"""Watching the sales: unusual days, products classed by what they bring in, and what changes yearly sales."""
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopframe.functions.dates import parse_order_date
@@ -72,3 +72,38 @@ def product_abc_classes(lines: DataFrame, a_share: str = "0.80", b_share: str =
                  .when(better < F.lit(everything * Decimal(b_share)), "B").otherwise("C"))
     return running.select("product_id", rounded(F.col("total")).alias("total_sales"), F.col("sales_rank").cast("bigint"),
                           rounded(F.try_divide("reached", whole), 4).alias("cumulative_share"), abc_class.alias("abc_class"))
+
+
+def sales_change_breakdown(lines: DataFrame) -> DataFrame:
+    """Each category's change in sales from year to year, split into volume, price, new and lost products.
+
+    Products sold in both years give a volume effect, at last year's price, and
+    a price effect, on this year's units. Products without positive units in
+    one of the years count as new with this year's sales and as lost with last
+    year's. Before rounding the four effects add up to the change exactly.
+    Lines without a readable order date are left out; a null category or
+    product is a value like any other.
+    """
+    def total(column: str, kind: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast(kind).alias(column)
+
+    amounts = {"sales": "decimal(20,4)", "quantity": "decimal(12,0)"}
+    yearly = lines.select("category", "product_id", F.year(parse_order_date("order_date")).alias("order_year"), *amounts).where(
+        F.col("order_year").isNotNull()).groupBy("category", "product_id", "order_year").agg(
+        *[total(column, kind) for column, kind in amounts.items()]).checkpoint(eager=True)
+    first, last = yearly.agg(F.min("order_year"), F.max("order_year")).first()
+    # Every product's year counts once as itself and once as the year before the next.
+    before = yearly.select("category", "product_id", (F.col("order_year") + 1).alias("order_year"),
+                           F.col("sales").alias("old_sales"), F.col("quantity").alias("old_quantity"))
+    pairs = yearly.unionByName(before, allowMissingColumns=True).where(
+        (F.col("order_year") > F.lit(first)) & (F.col("order_year") <= F.lit(last))).groupBy(
+        "category", "product_id", "order_year").agg(
+        *[total(prefix + column, kind) for prefix in ("", "old_") for column, kind in amounts.items()])
+    sales, old_sales, units, old_units = map(F.col, ("sales", "old_sales", "quantity", "old_quantity"))
+    stayed = (units > 0) & (old_units > 0)
+    volume = F.when(stayed, old_sales * (units - old_units) / old_units)
+    effects = {"previous_sales": old_sales, "total_sales": sales, "volume_effect": volume,
+               "price_effect": F.when(stayed, sales - old_sales - volume),
+               "new_effect": F.when(~stayed, sales), "lost_effect": F.when(~stayed, -old_sales)}
+    return pairs.groupBy("category", "order_year").agg(
+        *[rounded(F.coalesce(F.sum(effect), F.lit(0))).alias(name) for name, effect in effects.items()])

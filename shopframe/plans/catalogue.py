@@ -149,6 +149,11 @@ def brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.brand_summary(product_listings(spark, data_dir))
 
 
+def seller_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's lowest prices against the lowest that other sellers ask for the same products."""
+    return summaries.seller_price_comparison(product_listings(spark, data_dir))
+
+
 def duplicate_listing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products listed at least twice, with the spread of their ratings and prices."""
     return summaries.duplicate_listing_report(product_listings(spark, data_dir))

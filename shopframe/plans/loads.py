@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.functions.dates import month_of, parse_order_date
+from shopframe.functions.text import strip_edges
 from shopframe.operators import sales_audits as audits
 from shopframe.session import work_path
 from shopframe.sources.tables import ORDER_LINES_SCHEMA, order_lines
 
+#: Columns that are the same on all lines of an order.
+REPAIRABLE = ["order_date", "customer_id", "customer_name", "segment", "region"]
+
 TYPED_SCHEMA = (
     "row_id bigint, order_id string, order_date date, raw_order_date string, customer_id string, "
     "customer_name string, segment string, region string, product_id string, product_name string, "
@@ -57,3 +61,29 @@ def redelivered_line_dedup(spark: SparkSession, data_dir: str, output: str | Non
     deduped = audits.redelivered_line_dedup(order_lines(spark, data_dir))
     deduped.write.mode("overwrite").parquet(target)
     return spark.read.schema(ORDER_LINES_SCHEMA).parquet(target)
+
+
+def repair_lines(lines: DataFrame) -> DataFrame:
+    """Fill a line's missing date, customer, segment and region from the other lines of its order.
+
+    A value is filled only where all lines of the order that have one agree.
+    Missing are unreadable dates and null or blank text; what cannot be filled
+    becomes null. Null and blank order ids belong to no order.
+    ``repaired_columns`` names what was filled. Lines combine before the shuffle
+    to one row per order and partition.
+    """
+    present = lines.withColumns({"order_date": parse_order_date("order_date")} | {
+        column: F.when(strip_edges(column) != "", F.col(column)) for column in REPAIRABLE if column != "order_date"})
+    agreed = present.where(strip_edges("order_id") != "").groupBy(F.col("order_id").alias("_order")).agg(
+        *[F.when(F.min(column) == F.max(column), F.min(column)).alias(f"_{column}") for column in REPAIRABLE])
+    filled = [F.when(F.col(column).isNull() & F.col(f"_{column}").isNotNull(), F.lit(column)) for column in REPAIRABLE]
+    return present.join(agreed, present["order_id"] == agreed["_order"], "left").select(
+        *[F.coalesce(column, f"_{column}").alias(column) if column in REPAIRABLE else column for column in lines.columns],
+        F.array_compact(F.array(*filled)).alias("repaired_columns"))
+
+
+def order_lines_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the lines with what their orders tell about missing values, replacing earlier output, and return them."""
+    target = output or work_path(spark, "order_lines_repaired")
+    repair_lines(order_lines(spark, data_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

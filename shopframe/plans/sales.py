@@ -79,3 +79,4 @@ customer_churn_prediction = _over_order_lines(churn_model.customer_churn_predict
 product_recommendations = _over_order_lines(recommendations.product_recommendations)
 daily_sales_anomalies = _over_order_lines(sales_monitoring.daily_sales_anomalies)
 product_abc_classes = _over_order_lines(sales_monitoring.product_abc_classes)
+sales_change_breakdown = _over_order_lines(sales_monitoring.sales_change_breakdown)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shopframe.operators.sql import available, expected_sql
-from shopframe.plans import catalogue, sales, sales_mart
+from shopframe.plans import catalogue, loads, sales, sales_mart
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_for
 
@@ -20,12 +20,12 @@ ORDERED = {
 #: Everything else must agree: counts and money to the cent, shares to four places.
 EXACT = 1e-6
 #: Words in the names of columns that are quotients. DuckDB divides in floating point, so a tie may round the other way.
-QUOTIENTS = ("avg", "expected", "mean", "percentage", "margin", "growth")
+QUOTIENTS = ("avg", "expected", "mean", "percentage", "margin", "growth", "volume_effect", "price_effect")
 TIE = 0.0100001
 
 
 def job(name):
-    return next(getattr(plans, name) for plans in (sales, catalogue, sales_mart) if hasattr(plans, name))
+    return next(getattr(plans, name) for plans in (sales, catalogue, loads, sales_mart) if hasattr(plans, name))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
