@@ -53,6 +53,16 @@ def test_model_does_not_depend_on_row_order(spark):
     assert fit_toxicity(documents(spark, []), labels).stem_share == {}
 
 
+def test_every_labelled_text_counts(spark):
+    """A word that a few of very many labelled texts hold is learned, and its share is that among all of them."""
+    random.seed(4)
+    rare = set(range(0, 20_000, 1000))
+    texts = [(i, " ".join(random.choices(PLAIN, k=8) + [f"{i}"] + ["grobnik"] * (i in rare))) for i in range(20_000)]
+    labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i, _ in texts], "doc_id long, toxic int")
+    found = fit_toxicity(documents(spark, texts), labels)
+    assert found.stem_share["grobnik "] == pytest.approx(20 / 20.5)
+
+
 def test_plain_words_are_left_alone():
     letters = CharacterModel([(word, 5) for word in PLAIN])
     assert [plain_word(word, letters) for word in ("letter,", "(school)", "water***", "10", "a")] == ["letter", "school", "water", "10", "a"]
