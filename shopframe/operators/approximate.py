@@ -86,6 +86,7 @@ def stratified_sample(lines: DataFrame, stratum: str = "region", fraction: float
     through = F.sum("_n").over(whole.orderBy("_range"))
     bounds = ranges.select(F.col(stratum).alias("_s"), "_range", size.alias("_k"), through.alias("_through"))
     bounds = bounds.where("_through >= _k").groupBy("_s").agg(F.min("_range").alias("_last"), F.first("_k").alias("_k"))
-    candidates = keyed.join(bounds, keyed[stratum].eqNullSafe(bounds["_s"])).where("_range <= _last").drop("_s")
+    # There is one bound per stratum, so these go to the rows; a join by stratum would bring a large one into one task.
+    candidates = keyed.join(F.broadcast(bounds), keyed[stratum].eqNullSafe(bounds["_s"])).where("_range <= _last").drop("_s")
     numbered = row_number_within(candidates, [F.asc("_u"), F.asc("_key")], [stratum], name="_rank")
     return numbered.where(F.col("_rank") <= F.col("_k")).select(*columns)

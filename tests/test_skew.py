@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 from pyspark.sql import functions as F
 
-from shopframe.operators import catalogue_cleaning, sales_reports
+from shopframe.operators import approximate, catalogue_cleaning, sales_reports
 from shopframe.operators.sql import expected_sql
 from shopframe.sources.tables import order_lines, product_listings
 from tests.compare import assert_same_rows
@@ -52,3 +52,22 @@ def test_first_listing_with_a_hot_product(spark):
 
 def first_listings(df):
     return catalogue_cleaning.dedup_keep_first(df).select("product_id", "line_no").collect()
+
+
+def test_sample_does_not_gather_a_stratum(spark, monkeypatch):
+    numbered, plans = approximate.row_number_within, []
+
+    def noted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return numbered(df, *args, **kwargs)
+
+    monkeypatch.setattr(approximate, "row_number_within", noted)
+    lines = spark.range(1000).select("id", F.when(F.col("id") >= 100, "large").alias("region"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sample = approximate.stratified_sample(lines, fraction=0.05).groupBy("region").count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert dict(sample) == {"large": 45, None: 5}
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
