@@ -45,6 +45,16 @@ def test_toxic_documents_go(spark, folder):
     assert kept(spark, folder, pipeline.drop_toxic, texts).keys() == {i for i in texts if i % 4 and i != 902 or i == 900}
 
 
+def test_toxic_documents_are_learned_from_all_labels(spark, work_dir):
+    random.seed(6)
+    rare = set(range(18, 20_000, 4000))
+    path = tempfile.mkdtemp(dir=work_dir.replace("file:", ""))
+    spark.range(20_000).selectExpr("id as doc_id", "cast(id % 2 = 0 as int) as toxic").write.parquet(f"{path}/labels.parquet")
+    pick = lambda: random.choices(["the", "a", "on", "my"], k=3)
+    texts = {i: " ".join([*pick(), f"{i:x}", *pick(), *[INSULT] * (i in rare)]) for i in range(20_000)}
+    assert texts.keys() - kept(spark, path, pipeline.drop_toxic, texts).keys() == rare
+
+
 def test_repeated_lines_are_cut(spark, folder):
     common = "\n".join(prose(6) for _ in range(4))
     texts = {1: f"{prose(9)}\n{common}", 2: f"first\n{common}\nlast", 3: common, 4: prose(30), 5: None, 6: ""}
