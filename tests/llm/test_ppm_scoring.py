@@ -8,23 +8,24 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopframe.llm.ppm_scoring import adapted, context_model, escape, score_texts, word_contexts
+from shopframe.llm import ppm_scoring
+from shopframe.llm.ppm_scoring import adapted, context_model, escape, score_texts, text_contexts
 from tests.llm.odd_rows import documents, odd_texts
 
 
 def test_probabilities_after_a_context_sum_to_one(spark):
-    words = [b"the", b"then", b"thin", b"hen", b"a", b"banana"]
-    every = [w + bytes([b]) for w in (b"", b"t", b"th", b"ban", b"x") for b in range(256)]
-    packed, _ = word_contexts(words + every, 3)
-    learned, _ = word_contexts(words, 3)
+    texts = [b"the then thin hen ", b"a banana then a hen "]
+    every = [t + bytes([b]) + b" " for t in (b"", b"t", b"th", b"ban", b"hen ", b"then a", b"x") for b in range(256) if b != 32]
+    every += [b"t ", b"th ", b"ban ", b"then a "]
+    packed, _ = text_contexts(texts + every, 3)
+    learned, _ = text_contexts(texts, 3)
     counts = Counter(learned.tolist())
     rows = spark.createDataFrame([(int(k), counts[k]) for k in set(packed.tolist())], "context long, times long")
     sums = defaultdict(float)
     for r in context_model(rows, 3).collect():
         sums[r.context >> 8] += 10 ** r.log10_p
-    for before in (b" ", b" t", b" th", b"ban"):
-        reach = len(before)
-        key = reach << 48 | int.from_bytes(before, "big")
+    for before in (b"  t", b" th", b"ban", b"n a"):
+        key = 3 << 48 | int.from_bytes(before, "big")
         assert sums[key] == pytest.approx(1.0)
 
 
@@ -62,18 +63,17 @@ def test_words_of_a_text_keep_probabilities_that_sum_to_one():
 
 
 def test_scores_match_a_plain_model(spark):
-    """Every line, word and byte coded by dictionaries of counts, one symbol at a time."""
+    """Every byte, word and line coded by dictionaries of counts, one symbol at a time."""
     train = ["the cat sat\nthe cat ran", "a cat\nthe dog sat", ""]
     texts = [*train, "the cat sat\nthe bat sat sat", "zebra cat\n\na cat", "THE DOG SAT", ""]
     split = lambda text: [*([*line.encode().lower().split(), b"\r"] for line in text.split("\n") if line.split()), [b"\n"]]
     lines = Counter(tuple(line) for text in train for line in split(text))
-    words = Counter(word for line in lines.elements() for word in line)
+    coded = lambda text: b" " * 5 + b"".join(word + b" " for line in split(text) for word in line)
     follows = defaultdict(Counter)
-    for word in words:
-        coded = b" " + word + b" "
-        for i in range(1, len(coded)):
-            for start in range(max(0, i - 5), i + 1):
-                follows[coded[start:i]][coded[i]] += 1
+    for text in map(coded, train):
+        for i in range(5, len(text)):
+            for start in range(i - 5, i + 1):
+                follows[text[start:i]][text[i]] += 1
 
     def byte(context: bytes, symbol: int) -> float:
         shorter = byte(context[1:], symbol) if context else 1 / 256
@@ -85,27 +85,39 @@ def test_scores_match_a_plain_model(spark):
         excluded = sum(byte(context[1:], other) if context else 1 / 256 for other in seen)
         return len(seen) / (seen.total() + len(seen)) * shorter / (1 - excluded)
 
-    def word_p(word: bytes) -> float:
-        if word in words:
-            return log10(words[word] / (words.total() + len(words)))
-        coded = b" " + word + b" "
-        return escape(words.total(), len(words)) + sum(log10(byte(coded[max(0, i - 5):i], coded[i])) for i in range(1, len(coded)))
-
     def score(text: str) -> float:
-        total, before = 0.0, Counter()
+        total, before, symbols, at = 0.0, Counter(), coded(text), 5
         for line in split(text):
             spelled = escape(lines.total(), len(lines))
             for word in line:
+                word_p = sum(log10(byte(symbols[i - 5:i], symbols[i])) for i in range(at, at + len(word) + 1))
+                at += len(word) + 1
                 trained = 1 + 3 * len(before)
-                spelled += log10((before[word] + trained * 10 ** word_p(word)) / (before.total() + trained))
+                spelled += log10((before[word] + trained * 10 ** word_p) / (before.total() + trained))
                 before[word] += 1
-            known = lines[tuple(line)]
-            total += log10(known / (lines.total() + len(lines))) if known else spelled
+            total += log10(10 ** spelled + lines[tuple(line)] / (lines.total() + len(lines)))
         return total
 
     rows = score_texts(documents(spark, list(enumerate(texts))), F.col("doc_id") >= len(train)).collect()
     assert {r.doc_id: r.score for r in rows} == pytest.approx({i: score(text) for i, text in enumerate(texts)})
 
 
+def test_words_are_predicted_from_the_words_before_them(spark):
+    """All words are equally frequent in training, so only contexts that reach across words can tell these texts apart."""
+    train = [(i, "red stone blue water") for i in range(20)]
+    rows = score_texts(documents(spark, [*train, (100, "blue water red stone"), (101, "blue stone red water")]), F.col("doc_id") >= 100)
+    score = {r.doc_id: r.score for r in rows.collect()}
+    assert score[100] > score[101] + 1
+
+
+def test_scores_do_not_depend_on_blocks(spark, monkeypatch):
+    """A line that is known from another block than that of its document counts as well."""
+    docs = documents(spark, [(i, f"a line known to all\nword{i % 3} {i}") for i in range(12)])
+    score = lambda: {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 4 == 2).collect()}
+    whole = score()
+    monkeypatch.setattr(ppm_scoring, "BLOCK_BYTES", 30)
+    assert score() == pytest.approx(whole)
+
+
 def test_empty_table(spark):
     assert score_texts(documents(spark, []), F.lit(False)).collect() == []
