@@ -63,6 +63,16 @@ def test_every_labelled_text_counts(spark):
     assert found.stem_share["grobnik "] == pytest.approx(20 / 20.5)
 
 
+def test_near_copies_count_too(spark):
+    """What only the later of two near copies holds is learned, with the weight that the two share."""
+    random.seed(6)
+    texts = [(i, " ".join(random.choices(PLAIN, k=40))) for i in range(100)]
+    texts += [(1000 + i, f"{text} grobnik") for i, text in texts]
+    labels = spark.createDataFrame([(i, int(i >= 1000)) for i, _ in texts], "doc_id long, toxic int")
+    found = fit_toxicity(documents(spark, texts), labels)
+    assert 0.95 < found.stem_share["grobnik "] < 100 / 100.5
+
+
 def test_plain_words_are_left_alone():
     letters = CharacterModel([(word, 5) for word in PLAIN])
     assert [plain_word(word, letters) for word in ("letter,", "(school)", "water***", "10", "a")] == ["letter", "school", "water", "10", "a"]
