@@ -32,14 +32,22 @@ _CANDIDATE_SCHEMA = ("file_name string, record_no bigint, product_id bigint, tit
                      "ratings_count bigint, initial_price bigint, category string, kind string")
 
 
-def export_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 100) -> DataFrame:
-    """Export files landing below ``landing_dir`` (folders ``file_name=<name>``), each one row with its ``content``."""
+#: Bytes of export files per batch. Exports are small, so a fixed number of files would make very many batches.
+BATCH_BYTES = 1 << 30
+
+
+def export_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Export files landing below ``landing_dir`` (folders ``file_name=<name>``), each one row with its ``content``.
+
+    A batch takes ``BATCH_BYTES`` of files, or ``files_per_batch`` files if given.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     return (spark.readStream.schema("content string, file_name string").option("wholetext", True)
-            .option("maxFilesPerTrigger", files_per_batch).text(landing_dir))
+            .option(*limit).text(landing_dir))
 
 
 def streaming_catalogue_clean(spark: SparkSession, landing_dir: str, state_dir: str, min_rating: float = 4.0,
-                              min_price: float = 1000, seed: int = 42, files_per_batch: int = 100) -> DataFrame:
+                              min_price: float = 1000, seed: int = 42, files_per_batch: int | None = None) -> DataFrame:
     """Process newly landed exports and return the cleaned catalogue of everything seen so far."""
     hist_path, cand_path = f"{state_dir}/rating_histogram", f"{state_dir}/candidates"
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopframe.operators import catalogue_cleaning, sales_audits, sales_reports
+from shopframe.session import list_folders
 from shopframe.sources import listing_exports
 from shopframe.sources.tables import listing_files, order_lines
 from shopframe.streaming import catalogue_stream, order_streams
@@ -151,3 +152,12 @@ def test_catalogue_stream_equals_batch(spark, work_dir):
     want = catalogue_cleaning.clean_catalogue(records, order_by=["file_name", "record_no"])
     assert want.where("product_id between 90001 and 90011").count() == 11
     assert sorted(rows(got), key=str) == sorted(rows(want), key=str)
+
+
+def test_many_small_exports_are_one_batch(spark, work_dir):
+    root = tempfile.mkdtemp(prefix="exports-", dir=work_dir.replace("file:", ""))
+    text = F.concat(F.lit(",".join(listing_exports.EXPORT_COLUMNS) + "\n"), F.col("id"), F.lit(",Brand,4.5,1,2000,2000,c,s"))
+    spark.range(101, numPartitions=1).select(F.concat(F.lit("e"), "id").alias("file_name"), text.alias("content")).write.partitionBy(
+        "file_name").text(f"{root}/landing")
+    assert catalogue_stream.streaming_catalogue_clean(spark, f"{root}/landing", f"{root}/state").count() == 101
+    assert len(list_folders(spark, f"{root}/state/candidates/batch_id=*")) == 1
