@@ -34,6 +34,12 @@ def with_usual_values(lines: DataFrame, usual: DataFrame, key: str, columns: lis
                                for column in columns}).drop("_key", "_usual")
 
 
+def without_replaced(lines: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """``lines`` with ``columns`` only where ``key`` is null or blank; elsewhere the usual values take their place."""
+    has_usual = F.coalesce(strip_edges(key) != "", F.lit(False))
+    return lines.withColumns({column: F.when(~has_usual, F.col(column)) for column in columns})
+
+
 def tidy_region(name: str) -> Column:
     """A region without edge spaces, its first character in upper case and the rest in lower case."""
     text = strip_edges(name)
@@ -49,7 +55,11 @@ def sales_mart_load(spark: SparkSession, data_dir: str, output: str | None = Non
     target, merged_folder = output or work_path(spark, "sales_mart"), work_path(spark, "merged_lines", fresh=True)
     redelivered_line_dedup(order_lines(spark, data_dir)).write.parquet(merged_folder)
     merged = lines = spark.read.schema(ORDER_LINES_SCHEMA).parquet(merged_folder)
-    for table, key, columns in (("customers", "customer_id", CUSTOMER_COLUMNS), ("products", "product_id", PRODUCT_COLUMNS)):
+    tables = [("customers", "customer_id", CUSTOMER_COLUMNS), ("products", "product_id", PRODUCT_COLUMNS)]
+    for _, key, columns in tables:
+        # Names that are replaced anyway need not travel with the lines.
+        lines = without_replaced(lines, key, columns)
+    for table, key, columns in tables:
         usual_values(merged, key, columns).write.mode("overwrite").parquet(f"{target}/{table}")
         lines = with_usual_values(lines, spark.read.parquet(f"{target}/{table}"), key, columns)
     lines.select(*[{"order_date": parse_order_date("order_date"), "region": tidy_region("region")}.get(name, F.col(name)).alias(name)

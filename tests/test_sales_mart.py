@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from shopframe.plans.sales_mart import sales_mart_load
+from shopframe.plans.sales_mart import sales_mart_load, without_replaced
 from shopframe.sources.tables import ORDER_LINES_SCHEMA
 
 
@@ -36,3 +36,9 @@ def test_tables_agree_on_every_name(spark, work_dir):
     customers, products = (spark.read.parquet(os.path.join(target, name)) for name in ("customers", "products"))
     assert {tuple(row) for row in customers.collect()} == {("c", "Ann", "S1"), ("C", "Other", "S3")}
     assert {tuple(row) for row in products.collect()} == {("p", "Cup", "k", "s"), ("q", None, "k", "s")}
+
+
+def test_replaced_names_do_not_travel(spark):
+    lines = spark.createDataFrame([("c", "Ann"), (" ", "own"), (None, "mine")], "customer_id string, customer_name string")
+    assert {tuple(row) for row in without_replaced(lines, "customer_id", ["customer_name"]).collect()} == {
+        ("c", None), (" ", "own"), (None, "mine")}
