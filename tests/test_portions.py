@@ -4,11 +4,25 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from shopframe.functions import portions
-from shopframe.operators import recommendations
+from shopframe.operators import recommendations, sales_audits
+from shopframe.sources.tables import order_lines
+from tests.conftest import table_dir
 from tests.test_plans import plan
 
 
+@pytest.mark.parametrize("report", [sales_audits.exact_duplicate_rows])
+def test_partitions_follow_the_rows(spark, monkeypatch, report):
+    monkeypatch.setattr(portions, "ROWS_PER_TASK", 100)
+    lines = order_lines(spark, table_dir("sf0.001"))
+    text = plan(report(lines))
+    assert f", {1 + lines.count() // 100}), REPARTITION_BY_NUM" in text
+    below = text[text.rindex("REPARTITION_BY_NUM"):]
+    assert "Aggregate" not in below
+
+
 def test_candidates_are_ranked_in_portions(spark, monkeypatch):
     monkeypatch.setattr(portions, "ROWS_PER_TASK", 100)
     # Made-up purchases: 20 customers with 5 products each.
