@@ -13,7 +13,7 @@ from tests.conftest import table_dir
 from tests.test_plans import plan
 
 
-@pytest.mark.parametrize("report", [sales_audits.exact_duplicate_rows])
+@pytest.mark.parametrize("report", [sales_audits.exact_duplicate_rows, sales_audits.redelivered_line_dedup])
 def test_partitions_follow_the_rows(spark, monkeypatch, report):
     monkeypatch.setattr(portions, "ROWS_PER_TASK", 100)
     lines = order_lines(spark, table_dir("sf0.001"))
