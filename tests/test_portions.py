@@ -7,13 +7,14 @@ import datetime as dt
 import pytest
 
 from shopframe.functions import portions
-from shopframe.operators import recommendations, sales_audits
+from shopframe.operators import recommendations, sales_audits, sales_reports
 from shopframe.sources.tables import order_lines
 from tests.conftest import table_dir
 from tests.test_plans import plan
 
 
-@pytest.mark.parametrize("report", [sales_audits.exact_duplicate_rows, sales_audits.redelivered_line_dedup])
+@pytest.mark.parametrize("report", [sales_audits.exact_duplicate_rows, sales_audits.redelivered_line_dedup,
+                                    sales_reports.product_summary])
 def test_partitions_follow_the_rows(spark, monkeypatch, report):
     monkeypatch.setattr(portions, "ROWS_PER_TASK", 100)
     lines = order_lines(spark, table_dir("sf0.001"))
